@@ -26,75 +26,85 @@ def partition_total(df: DataFrame, keys: Sequence[str], col: str, name: str) ->
     return df.withColumn(name, F.sum(col).over(Window.partitionBy(*keys)))
 
 
-def sessionize(
+def session_bucket(ts: str | Column, gap_seconds: int = 1800, bucket_seconds: int = 300) -> Column:
+    """Index of the time bucket of ``ts`` used by :func:`session_buckets`: whole epoch seconds divided
+    by the bucket width, which is capped at the session gap."""
+    width = min(bucket_seconds, gap_seconds)
+    return F.floor(epoch_second(ts) / F.lit(width))
+
+
+def session_buckets(
     hits: DataFrame,
     user: str = "client_ip",
     ts: str = "ts",
     gap_seconds: int = 1800,
     bucket_seconds: int = 300,
-    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
-    """Adds ``gap_seconds``, ``session_no`` and ``session_id`` (``<user>_<session_no>``) to every hit.
+    """Gap-based sessions at the granularity of (user, time bucket).
 
     Rules: per user, hits are ordered by ``ts``; a hit's gap is its whole epoch second minus that of
-    the previous hit (fractions dropped first; null on the user's first hit; among hits with equal
-    ``ts`` one carries the gap from the earlier time and the rest get 0). A hit opens a session when
-    its gap is at least ``gap_seconds``. ``session_no`` counts opening hits at or before the hit's
-    ``ts``, so the first session is 0 and tied hits share a session. ``tiebreak`` columns decide
-    which of several tied hits carries the gap (the first in that order), making reruns identical.
-
-    Plan: a single user may own a large share of all hits (a carrier NAT address), so the window is
-    not partitioned by user alone. Hits are windowed per (user, time bucket of ``bucket_seconds``),
-    which spreads a busy user over many tasks; a small per-bucket summary (first and last second,
-    openings inside the bucket) is then windowed per user to carry the previous bucket's last hit
-    and the openings before the bucket, and joined back on (user, bucket). The summary has at most
-    one row per user and bucket, so even the busiest user adds only span/bucket_seconds rows there.
-    """
-    sec = epoch_second(ts)
-    h = hits.withColumn("_sec", sec).withColumn("_bucket", F.floor(F.col("_sec") / F.lit(bucket_seconds)))
-    # Both specs sort by (user, bucket, ts, ...), so Spark sorts the shuffled hits once for both.
-    local = Window.partitionBy(user, "_bucket").orderBy(ts, *tiebreak)
-    local_upto = Window.partitionBy(user, "_bucket").orderBy(ts).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
+    the previous hit (fractions dropped first). A hit opens a session when its gap is at least
+    ``gap_seconds``; ``session_no`` counts the openings up to the hit, so the first session is 0.
+
+    A bucket spans fewer than ``gap_seconds`` seconds (the width is capped at the gap), so no gap
+    inside a bucket can open a session: every bucket lies in exactly one session, and only its first
+    hit can open one, against the last hit of the user's previous bucket. The job is therefore one
+    partial-aggregated ``groupBy(user, bucket)`` (first/last timestamp and hit count per bucket,
+    combined map-side, so even a user with a third of all hits moves one row per bucket and task)
+    and a window per user over those bucket rows, which number at most span / bucket width.
+
+    Output per (user, ``_bucket``): ``first_ts``, ``last_ts``, ``hits``, ``first_sec``, ``last_sec``,
+    ``prev_last_sec`` (last second of the user's previous bucket), ``session_no`` and ``gap_sum``
+    (the bucket's share of the session's gap-sum: its hits' gaps added up, telescoped)."""
+    b = hits.groupBy(user, session_bucket(ts, gap_seconds, bucket_seconds).alias("_bucket")).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("hits")
     )
-    h = h.withColumn("_prev_local", F.lag("_sec", 1).over(local))
-    h = h.withColumn(
-        "_local_open",
-        F.coalesce(((F.col("_sec") - F.col("_prev_local")) >= F.lit(gap_seconds)).cast("int"), F.lit(0)),
-    )
-    h = h.withColumn("_local_opens", F.sum("_local_open").over(local_upto))
+    return number_bucket_sessions(b, user, gap_seconds)
 
-    summary = h.groupBy(user, "_bucket").agg(
-        F.min("_sec").alias("_first"),
-        F.max("_sec").alias("_last"),
-        F.sum("_local_open").alias("_inner_opens"),
-    )
+
+def number_bucket_sessions(buckets: DataFrame, user: str = "client_ip", gap_seconds: int = 1800) -> DataFrame:
+    """Session numbers and gap-sum shares for a (user, ``_bucket``) summary holding ``first_ts``,
+    ``last_ts`` and ``hits`` (see :func:`session_buckets`); the window runs per user over bucket rows."""
+    b = buckets.withColumn("first_sec", epoch_second("first_ts")).withColumn("last_sec", epoch_second("last_ts"))
     per_user = Window.partitionBy(user).orderBy("_bucket")
-    summary = summary.withColumn("_prev_last", F.lag("_last", 1).over(per_user))
-    summary = summary.withColumn(
-        "_first_opens",
-        F.coalesce(((F.col("_first") - F.col("_prev_last")) >= F.lit(gap_seconds)).cast("int"), F.lit(0)),
+    b = b.withColumn("prev_last_sec", F.lag("last_sec", 1).over(per_user))
+    opens = F.coalesce(((F.col("first_sec") - F.col("prev_last_sec")) >= F.lit(gap_seconds)).cast("int"), F.lit(0))
+    b = b.withColumn(
+        "session_no", F.sum(opens).over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint")
     )
-    summary = summary.withColumn(
-        "_opens_before",
-        F.coalesce(
-            F.sum(F.col("_inner_opens") + F.col("_first_opens")).over(
-                per_user.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(user, "_bucket", "_prev_last", "_first_opens", "_opens_before")
-
-    out = h.join(summary, [user, "_bucket"], "inner")
-    gap = F.when(F.col("_prev_local").isNull(), F.col("_sec") - F.col("_prev_last")).otherwise(
-        F.col("_sec") - F.col("_prev_local")
+    gap_sum = F.when(
+        F.col("prev_last_sec").isNull(), F.when(F.col("hits") > 1, F.col("last_sec") - F.col("first_sec"))
+    ).otherwise(F.col("last_sec") - F.col("prev_last_sec"))
+    return b.withColumn("gap_sum", gap_sum.cast("bigint"))
+
+
+def sessionize(
+    hits: DataFrame,
+    user: str = "client_ip",
+    ts: str = "ts",
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 300,
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """Adds ``gap_seconds``, ``session_no`` and ``session_id`` (``<user>_<session_no>``) to every hit,
+    under the rules of :func:`session_buckets`. The gap is null on the user's first hit; among hits
+    with equal ``ts`` the first in ``tiebreak`` order carries the gap from the earlier time and the
+    rest get 0, and tied hits always share a session.
+
+    Hits are windowed per (user, bucket) only to find each hit's predecessor inside its bucket, which
+    spreads a busy user over many tasks; the bucket summary supplies the session number and the
+    predecessor of each bucket's first hit through a join on (user, bucket)."""
+    buckets = session_buckets(hits, user, ts, gap_seconds, bucket_seconds).select(
+        user, "_bucket", "prev_last_sec", "session_no"
     )
-    session_no = (F.col("_opens_before") + F.col("_first_opens") + F.col("_local_opens")).cast("bigint")
-    out = (
-        out.withColumn("gap_seconds", gap.cast("bigint"))
-        .withColumn("session_no", session_no)
-        .withColumn("session_id", F.concat(F.col(user), F.lit("_"), F.col("session_no").cast("string")))
+    h = hits.withColumn("_sec", epoch_second(ts)).withColumn("_bucket", session_bucket(ts, gap_seconds, bucket_seconds))
+    local = Window.partitionBy(user, "_bucket").orderBy(ts, *tiebreak)
+    h = h.withColumn("_prev", F.lag("_sec", 1).over(local))
+    out = h.join(buckets, [user, "_bucket"], "inner")
+    gap = F.when(F.col("_prev").isNull(), F.col("_sec") - F.col("prev_last_sec")).otherwise(
+        F.col("_sec") - F.col("_prev")
     )
-    return out.drop(
-        "_sec", "_bucket", "_prev_local", "_local_open", "_local_opens", "_prev_last", "_first_opens", "_opens_before"
+    out = out.withColumn("gap_seconds", gap.cast("bigint")).withColumn(
+        "session_id", F.concat(F.col(user), F.lit("_"), F.col("session_no").cast("string"))
     )
+    return out.drop("_sec", "_bucket", "_prev", "prev_last_sec")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_second
 from quarry.operators.relational import top_k
-from quarry.operators.windows import sessionize
+from quarry.operators.windows import session_bucket, session_buckets, sessionize
 from quarry.plans.access_log import ACCESS_LOG_INGEST_SQL, access_log_hits, access_log_ingest
 from quarry.session import saved_path
 from quarry.sources.tables import table_path
@@ -28,39 +28,38 @@ def _session_id():
     return F.concat(F.col("client_ip"), F.lit("_"), F.col("session_no").cast("string"))
 
 
+def timed_hits(hits: DataFrame) -> DataFrame:
+    """The hits that take part in sessions: parsed rows with a timestamp."""
+    return hits.where(F.col("ts").isNotNull())
+
+
 def sessionize_hits_of(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per hit with a timestamp: its gap to the client's previous hit and its session id."""
-    timed = hits.where(F.col("ts").isNotNull()).select("log_file", "line_no", "client_ip", "ts", "url")
+    timed = timed_hits(hits).select("log_file", "line_no", "client_ip", "ts", "url")
     return sessionize(timed, user="client_ip", ts="ts", gap_seconds=gap_seconds, tiebreak=("log_file", "line_no"))
 
 
-def session_table_of(sessionized: DataFrame) -> DataFrame:
-    """One row per session: gap-sum total, hit count, first/last timestamp and distinct URLs.
+def session_buckets_of(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    return session_buckets(timed_hits(hits).select("client_ip", "ts"), "client_ip", "ts", gap_seconds)
 
-    Grouping is by (client_ip, session_no) with partial aggregation before the shuffle, so a session
-    holding a large share of all hits is combined map-side; the distinct URL count is planned as a
-    (session, url) de-duplication first, which spreads one huge session over many tasks."""
-    return sessionized.groupBy("client_ip", "session_no").agg(
-        F.sum("gap_seconds").cast("bigint").alias("total_session_time"),
-        F.count(F.lit(1)).alias("hits"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct("url").alias("unique_urls"),
+
+def session_table_of(buckets: DataFrame) -> DataFrame:
+    """One row per session from the bucket summary: first/last timestamp, hits and the gap-sum total
+    (null only for a client's first session when it is a single hit)."""
+    return buckets.groupBy("client_ip", "session_no").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.sum("gap_sum").cast("bigint").alias("total_session_time"),
     )
 
 
-def session_durations_of(sessionized: DataFrame) -> DataFrame:
-    g = sessionized.groupBy("client_ip", "session_no").agg(
-        F.sum("gap_seconds").cast("bigint").alias("total_session_time")
-    )
-    return g.select(_session_id().alias("session_id"), "client_ip", "total_session_time")
+def session_durations_of(sessions: DataFrame) -> DataFrame:
+    return sessions.select(_session_id().alias("session_id"), "client_ip", "total_session_time")
 
 
-def session_spans_of(sessionized: DataFrame) -> DataFrame:
-    g = sessionized.groupBy("client_ip", "session_no").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits")
-    )
-    return g.select(
+def session_spans_of(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
         _session_id().alias("session_id"),
         "client_ip",
         "first_ts",
@@ -78,8 +77,14 @@ def average_session_time_of(durations: DataFrame) -> DataFrame:
     )
 
 
-def unique_urls_per_session_of(sessionized: DataFrame) -> DataFrame:
-    g = sessionized.groupBy("client_ip", "session_no").agg(F.count_distinct("url").alias("unique_urls"))
+def unique_urls_per_session_of(hits: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Distinct URLs per session. URLs are first made distinct per (client, bucket) - partial
+    aggregation, so repeated requests never cross the network - then mapped to sessions through the
+    bucket summary and counted per session."""
+    timed = timed_hits(hits)
+    per_bucket = timed.select("client_ip", session_bucket("ts", SESSION_GAP_SECONDS).alias("_bucket"), "url").distinct()
+    mapped = per_bucket.join(buckets.select("client_ip", "_bucket", "session_no"), ["client_ip", "_bucket"])
+    g = mapped.groupBy("client_ip", "session_no").agg(F.count_distinct("url").alias("unique_urls"))
     return g.select(_session_id().alias("session_id"), "unique_urls")
 
 
@@ -93,13 +98,12 @@ def most_engaged_sessions_of(durations: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "session_id", "client_ip", "total_session_time")
 
 
-def sessions_per_client_of(sessionized: DataFrame) -> DataFrame:
-    """Session numbers run 0..n-1 without holes, so the session count is the largest number plus one."""
-    return sessionized.groupBy("client_ip").agg(
-        (F.max("session_no") + 1).cast("bigint").alias("sessions"),
-        F.count(F.lit(1)).alias("hits"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+def sessions_per_client_of(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("client_ip").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -107,22 +111,22 @@ def sessions_per_client_of(sessionized: DataFrame) -> DataFrame:
 # Jobs over the tables under base_dir: the hits are parsed inline from the raw access log.
 
 
-def _sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessionize_hits_of(access_log_hits(spark, base_dir))
+def _sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return session_table_of(session_buckets_of(access_log_hits(spark, base_dir)))
 
 
 def sessionize_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sessionized(spark, base_dir).select(
+    return sessionize_hits_of(access_log_hits(spark, base_dir)).select(
         "log_file", "line_no", "client_ip", "ts", "url", "gap_seconds", "session_id"
     )
 
 
 def session_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return session_durations_of(_sessionized(spark, base_dir))
+    return session_durations_of(_sessions(spark, base_dir))
 
 
 def session_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return session_spans_of(_sessionized(spark, base_dir))
+    return session_spans_of(_sessions(spark, base_dir))
 
 
 def average_session_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +134,8 @@ def average_session_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_urls_per_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unique_urls_per_session_of(_sessionized(spark, base_dir))
+    hits = access_log_hits(spark, base_dir)
+    return unique_urls_per_session_of(hits, session_buckets_of(hits))
 
 
 def most_engaged_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +143,7 @@ def most_engaged_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sessions_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions_per_client_of(_sessionized(spark, base_dir))
+    return sessions_per_client_of(_sessions(spark, base_dir))
 
 
 def weblog_session_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,19 +151,18 @@ def weblog_session_report(spark: SparkSession, base_dir: str, output_dir: str |
     missing), sessionize, write the URLs-per-session table and the ten most engaged sessions, and
     return a one-row summary.
 
-    The per-session table is computed once and checkpointed to the shared checkpoint folder, so the
-    two written outputs and the summary do not sessionize the log three times. Outputs go to a new
-    folder for every run under ``output_dir`` (default: the reports area of the work folder)."""
+    The bucket summary is checkpointed to the shared checkpoint folder once, so the written outputs
+    and the summary row do not sessionize the log again each. Outputs go to a new folder for every
+    run under ``output_dir`` (default: the reports area of the work folder)."""
     hits = access_log_ingest(spark, base_dir)
-    sessions = session_table_of(sessionize_hits_of(hits)).checkpoint(eager=True)
-    with_id = sessions.withColumn("session_id", _session_id())
-    run_dir = (output_dir or saved_path(spark, "reports", "weblog_session_report", table_path(base_dir, "access_log")))
+    buckets = session_buckets_of(hits).checkpoint(eager=True)
+    sessions = session_table_of(buckets)
+    durations = session_durations_of(sessions)
+    run_dir = output_dir or saved_path(spark, "reports", "weblog_session_report", table_path(base_dir, "access_log"))
     run_dir = f"{run_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    with_id.select("session_id", "unique_urls").write.mode("errorifexists").parquet(f"{run_dir}/unique_urls_per_session")
-    most_engaged_sessions_of(with_id.select("session_id", "client_ip", "total_session_time")).write.mode(
-        "errorifexists"
-    ).parquet(f"{run_dir}/most_engaged_sessions")
-    return with_id.agg(
+    unique_urls_per_session_of(hits, buckets).write.mode("errorifexists").parquet(f"{run_dir}/unique_urls_per_session")
+    most_engaged_sessions_of(durations).write.mode("errorifexists").parquet(f"{run_dir}/most_engaged_sessions")
+    return sessions.agg(
         F.avg("total_session_time").alias("avg_session_time"),
         F.count("total_session_time").alias("sessions"),
         F.count(F.lit(1)).alias("all_sessions"),

@@ -7,10 +7,10 @@
 * :func:`stream_hits_per_minute` keeps a per (minute, client) hit count in the state store and
   appends every updated count; the per-minute figures are read off the latest counts. No watermark
   is set, because lines may arrive arbitrarily late and none may be dropped.
-* :func:`stream_session_durations` keeps, per client, the list of its sessions as time intervals.
-  Sessions of a union of hit sets are found by merging intervals closer than the gap, so each
-  micro-batch only merges its own hits into the client's state; a late hit can extend, split
-  nothing, or merge neighbouring sessions, and the next output of that client reflects it.
+* :func:`stream_session_durations` keeps per (client, time bucket) first/last timestamps and hit
+  counts in the state store. A bucket is narrower than the session gap, so sessions are exactly
+  the runs of buckets without a gap, assembled when the result is read; a late line updates its
+  bucket, and the assembly then splits or merges that client's sessions as the full log would.
 
 Each job takes a checkpoint folder (by default under the shared work folder, keyed by the input) and
 runs the available input to completion with ``Trigger.AvailableNow``; running it again resumes
@@ -19,17 +19,13 @@ from the checkpoint and only processes new files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.functions.time import epoch_second, truncate_to
+from quarry.functions.time import truncate_to
+from quarry.operators.windows import number_bucket_sessions, session_bucket
 from quarry.plans.access_log import bad_access_log_lines, parse_access_log
-from quarry.plans.sessions import SESSION_GAP_SECONDS
+from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of
 from quarry.session import saved_path
 from quarry.sources.tables import table_path
 
@@ -117,84 +113,32 @@ def minute_figures(spark: SparkSession, output: str) -> DataFrame:
 # Session durations
 
 
-SESSION_STATE_SCHEMA = "firsts array<bigint>, lasts array<bigint>, counts array<bigint>"
-SESSION_OUTPUT_SCHEMA = "client_ip string, first_sec bigint, last_sec bigint, hits bigint"
-
-
-def merge_intervals(
-    firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merges session intervals (possibly overlapping, any order) into the sessions of the union of
-    their hits: sorted by start, an interval joins the current session when it starts less than
-    ``gap`` seconds after the session's last hit."""
-    if len(firsts) == 0:
-        return firsts, lasts, counts
-    order = np.argsort(firsts, kind="stable")
-    f, l, c = firsts[order], lasts[order], counts[order]
-    running_last = np.maximum.accumulate(l)
-    opens = np.ones(len(f), dtype=bool)
-    opens[1:] = (f[1:] - running_last[:-1]) >= gap
-    group = np.cumsum(opens) - 1
-    n = group[-1] + 1
-    out_f = f[opens]
-    out_l = np.zeros(n, dtype=np.int64)
-    np.maximum.at(out_l, group, l)
-    out_c = np.zeros(n, dtype=np.int64)
-    np.add.at(out_c, group, c)
-    return out_f.astype(np.int64), out_l, out_c
-
-
-def _session_state_update(gap: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            firsts, lasts, counts = (np.asarray(v, dtype=np.int64) for v in state.get)
-        else:
-            firsts = lasts = counts = np.zeros(0, dtype=np.int64)
-        for pdf in batches:
-            secs = pdf["sec"].to_numpy(dtype=np.int64)
-            ones = np.ones(len(secs), dtype=np.int64)
-            firsts, lasts, counts = merge_intervals(
-                np.concatenate([firsts, secs]), np.concatenate([lasts, secs]), np.concatenate([counts, ones]), gap
-            )
-        state.update((firsts.tolist(), lasts.tolist(), counts.tolist()))
-        yield pd.DataFrame({"client_ip": key[0], "first_sec": firsts, "last_sec": lasts, "hits": counts})
-
-    return update
-
-
-def session_intervals_stream(raw: DataFrame, output: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS) -> None:
-    """Keeps each client's sessions as intervals in the state store; every micro-batch appends the
-    full current session list of each client it touched."""
-    hits = parse_access_log(raw).where(F.col("ts").isNotNull()).select("client_ip", epoch_second("ts").alias("sec"))
-    sessions = hits.groupBy("client_ip").applyInPandasWithState(
-        _session_state_update(gap), SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def session_buckets_stream(raw: DataFrame, output: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS) -> None:
+    """Per (client, time bucket) first/last timestamp and hit count in the state store; every
+    micro-batch appends the buckets it changed. A bucket is narrower than the session gap, so it
+    always lies in one session, and sessions are assembled from these rows when read."""
+    hits = parse_access_log(raw).where(F.col("ts").isNotNull())
+    buckets = hits.groupBy("client_ip", session_bucket("ts", gap).alias("_bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits")
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
-    _run_available(sessions.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    _run_available(buckets.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
-def session_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current sessions (each client's list from its latest micro-batch) with gap-sum totals: a
-    session's total telescopes to its last hit minus the previous session's last hit; the first
-    session totals last minus first, or null when it is a single hit."""
+def session_totals(spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions from the latest state of every bucket. Bucket figures only move one way (first time
+    down, last time and count up), so the latest state is the extreme of all appended updates, and a
+    replayed micro-batch changes nothing. A late line that bridges or splits a gap changes its
+    bucket, and the per-client numbering here re-derives every session of that client."""
     updates = spark.read.parquet(output)
-    newest = updates.groupBy("client_ip").agg(F.max("batch_id").alias("batch_id"))
-    current = updates.join(newest, ["client_ip", "batch_id"]).dropDuplicates(["client_ip", "first_sec"])
-    w = Window.partitionBy("client_ip").orderBy("first_sec")
-    numbered = current.withColumn("session_no", F.row_number().over(w) - 1).withColumn(
-        "_prev_last", F.lag("last_sec").over(w)
-    )
-    total = F.when(
-        F.col("session_no") == 0, F.when(F.col("hits") > 1, F.col("last_sec") - F.col("first_sec"))
-    ).otherwise(F.col("last_sec") - F.col("_prev_last"))
-    return numbered.select(
-        F.concat(F.col("client_ip"), F.lit("_"), F.col("session_no").cast("string")).alias("session_id"),
-        "client_ip",
-        total.cast("bigint").alias("total_session_time"),
+    latest = updates.groupBy("client_ip", "_bucket").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("hits").alias("hits")
     )
+    sessions = session_table_of(number_bucket_sessions(latest, "client_ip", gap))
+    return session_durations_of(sessions)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -221,5 +165,5 @@ def stream_hits_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_session_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     source, output, checkpoint = _locations(spark, base_dir, "session_durations")
-    session_intervals_stream(raw_log_stream(spark, source), output, checkpoint)
+    session_buckets_stream(raw_log_stream(spark, source), output, checkpoint)
     return session_totals(spark, output)
