@@ -233,8 +233,15 @@ def approx_backend_time_quantiles_of(hits: DataFrame, accuracy: int = 10000) ->
 
 
 def repeated_log_lines_of(raw: DataFrame) -> DataFrame:
-    g = raw.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    return g.where(F.col("copies") >= 2)
+    """Line texts occurring in two or more rows, with their number of copies.
+
+    Most lines are unique, so grouping by the full text would shuffle the whole log. Lines are first
+    grouped by (64-bit hash, length) - 12 bytes per line cross the network - and only texts whose key
+    repeats are grouped exactly, which also removes any hash collision."""
+    keyed = raw.select("line", F.xxhash64("line").alias("_h"), F.length("line").alias("_n"))
+    candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("_h", "_n")
+    repeated = keyed.join(candidates, ["_h", "_n"], "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    return repeated.where(F.col("copies") >= 2)
 
 
 def first_log_lines_of(raw: DataFrame, n: int = 3) -> DataFrame:
@@ -243,22 +250,37 @@ def first_log_lines_of(raw: DataFrame, n: int = 3) -> DataFrame:
 
 
 def access_log_summary_of(raw: DataFrame) -> DataFrame:
-    """One-row quality summary computed in one aggregation over the raw lines (the parse is inlined
-    into the aggregate's input, so the table is read once)."""
+    """One-row quality summary of the raw lines.
+
+    Three one-row aggregates - plain counters, distinct clients of valid lines, and the surplus copies
+    of repeated lines (distinct lines = lines - surplus, exact) - are stacked and folded into one row,
+    instead of one aggregate with two distinct counts, which Spark would plan by tripling every row
+    before the shuffle."""
     ok = layout_ok(F.col("line"))
-    parsed = parse_fields(raw.select("line", ok.alias("_ok"), F.col("line").alias("_line")), line="_line")
+    parsed = parse_fields(raw.select(ok.alias("_ok"), F.col("line").alias("_line")), line="_line")
     v = F.col("_ok")
-    return parsed.agg(
+    counters = parsed.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(v).alias("valid_lines"),
         F.count_if(~v).alias("invalid_lines"),
         F.count_if(v & F.col("ts").isNull()).alias("null_ts_lines"),
-        F.count_distinct("line").alias("distinct_lines"),
-        F.count_distinct(F.when(v, F.col("client_ip"))).alias("clients"),
         F.min(F.when(v, F.col("ts"))).alias("min_ts"),
         F.max(F.when(v, F.col("ts"))).alias("max_ts"),
         F.sum(F.when(v, F.col("sent_bytes"))).cast("bigint").alias("sent_bytes"),
     )
+    clients = parsed.where(v).agg(F.count_distinct("client_ip").alias("clients"))
+    surplus = repeated_log_lines_of(raw).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("surplus"))
+    stacked = counters.unionByName(clients, allowMissingColumns=True).unionByName(surplus, allowMissingColumns=True)
+    row = stacked.agg(
+        *[F.max(c).alias(c) for c in ("lines", "valid_lines", "invalid_lines", "null_ts_lines", "clients", "min_ts", "max_ts", "sent_bytes")],
+        F.coalesce(F.max("surplus"), F.lit(0)).alias("surplus"),
+    )
+    return row.select(
+        "lines", "valid_lines", "invalid_lines", "null_ts_lines",
+        (F.col("lines") - F.col("surplus")).alias("distinct_lines"),
+        F.coalesce(F.col("clients"), F.lit(0)).alias("clients"),
+        "min_ts", "max_ts", "sent_bytes",
+    )
 
 
 # ---------------------------------------------------------------------------------------------
