@@ -9,11 +9,13 @@ decides per report which ones are actually computed.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.time import truncate_to, utc_date
-from quarry.functions.time import parse_timestamp
+from quarry.functions.time import parse_timestamp, truncate_to, utc_date
 from quarry.operators.relational import top_k
 from quarry.session import saved_path
 from quarry.sources.files import materialize_once
@@ -112,8 +114,10 @@ def bad_access_log_lines(raw: DataFrame) -> DataFrame:
 
 
 def access_log_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed valid lines of the ``access_log`` table under ``base_dir``."""
-    return parse_access_log(read_table(spark, base_dir, "access_log"))
+    """Parsed valid lines of the ``access_log`` table under ``base_dir``, read from the saved parsed
+    table (built on first use): the regex pass over the raw text runs once, and every report then
+    scans only the Parquet columns it needs."""
+    return access_log_ingest(spark, base_dir)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -138,10 +142,17 @@ def write_parsed_access_log(raw: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def _parser_fingerprint() -> str:
+    """Short digest of the code that shapes the saved table, so a changed parser never reuses a
+    table written by an earlier one."""
+    source = "".join(inspect.getsource(f) for f in (layout_ok, parse_fields, write_parsed_access_log))
+    return hashlib.sha1((source + ACCESS_LOG_LAYOUT).encode()).hexdigest()[:10]
+
+
 def saved_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved parsed table for ``base_dir``'s access log, built if missing (see
     :func:`write_parsed_access_log`)."""
-    path = saved_path(spark, "tables", "access_log_parsed", table_path(base_dir, "access_log"))
+    path = saved_path(spark, "tables", f"access_log_parsed-{_parser_fingerprint()}", table_path(base_dir, "access_log"))
     return materialize_once(spark, path, lambda p: write_parsed_access_log(read_table(spark, base_dir, "access_log"), p))
 
 
