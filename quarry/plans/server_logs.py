@@ -177,3 +177,10 @@ SERVER_BYTES_BY_HOST_SQL = f"""
 SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes, count(DISTINCT log_day) AS days
 FROM ({SERVER_LOG_PARSE_SQL}) GROUP BY host
 """
+
+SERVER_LOG_BAD_LINES_SQL = f"""
+WITH d AS ({SERVER_DATA_LINES_SQL}),
+s AS (SELECT *, string_split(line, chr(9)) AS f FROM d)
+SELECT log_day, log_file, line_no, line FROM s
+WHERE NOT (len(f) = 7 AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[6], '-?[0-9]+'))
+"""
