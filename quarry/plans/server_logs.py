@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.lookups import sized_broadcast
 from quarry.operators.relational import sample_with_replacement, top_k
 from quarry.sources.tables import read_table
 
@@ -65,11 +64,12 @@ def common_hosts_of(raw: DataFrame) -> DataFrame:
 
 def hosts_only_first_day_of(raw: DataFrame) -> DataFrame:
     """First-day lines whose host never appears on the second day. The second day is reduced to its
-    distinct hosts before the anti join (broadcast when their number is checked small); a skewed
-    host on the first day is then split by AQE's skew handling instead of landing in one task."""
+    distinct hosts (partial aggregation) before the anti join. Adaptive execution measures that side
+    once its shuffle is written and broadcasts it when small; otherwise the join stays a shuffle join
+    and a host with a large share of first-day lines is split by AQE's skew handling."""
     lines = data_lines(raw).select("log_day", "log_file", "line_no", host_of(F.col("line")).alias("host"))
     first = lines.where(F.col("log_day") == F.lit(FIRST_DAY)).select("log_file", "line_no", "host")
-    second_hosts = sized_broadcast(lines.where(F.col("log_day") == F.lit(SECOND_DAY)).select("host").distinct())
+    second_hosts = lines.where(F.col("log_day") == F.lit(SECOND_DAY)).select("host").distinct()
     return first.join(second_hosts, "host", "left_anti").select("log_file", "line_no", "host")
 
 
