@@ -62,6 +62,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     # one row per partition of the sort: bounded by spark.sql.shuffle.partitions, safe to broadcast
     numbered = sorted_df.join(F.broadcast(offsets), "_part")
     numbered = numbered.withColumn(name, (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("bigint"))
+    # Sorting the integer position is the cheap way to hand back a globally ordered result: the
+    # checkpointed scan does not carry its range partitioning into the plan.
     return numbered.drop("_rid", "_part", "_idx", "_offset").orderBy(name)
 
 
