@@ -1,4 +1,4 @@
-"""quarry: batch and streaming analytics for web logs, prose and small reference tables on Spark.
+"""quarry: batch and streaming analytics for web logs, prose and small lookup tables on Spark.
 
 Every job is a plan of Spark DataFrame expressions: tables are read with ``spark.read``, work is
 expressed with built-in column functions, joins, aggregates and windows, and Catalyst chooses the

@@ -1,8 +1,8 @@
 """Web sessions over parsed access-log hits: 30-minute inactivity sessions per client IP and the
 engagement metrics built on them.
 
-Session time follows the classic log-challenge rule: a session's total is the sum of the gaps of
-its hits, *including* the idle gap that opened it, so it can exceed the session's span; a client's
+Session time is the sum of the gaps of a session's hits, *including* the idle gap that opened
+it, so it can exceed the session's span; a client's
 first session totals null when it is a single hit. :func:`session_spans_of` gives the conventional
 last-minus-first figure alongside.
 """

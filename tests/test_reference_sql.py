@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, data_dir
 
 MODULES = [access_log, sessions, server_logs, airports, houses, survey, countries, makerspaces, prose, numbers]
 
-# Queries whose contract fixes the row order.
+# Queries whose result is defined as an ordered list.
 ORDERED = {
     "avg_price_by_bedrooms", "avg_unit_price_by_location", "salary_histogram_truncated",
     "salary_histogram_nearest", "word_count_ranked", "word_count_alphabetical", "words_by_length",
