@@ -55,9 +55,14 @@ def parse_fields(raw: DataFrame, line: str = "line") -> DataFrame:
     After validation every field except the user agent is free of spaces, so one split on spaces
     places them: 0..10 are the plain fields, 11..13 the quoted request, the last two the ssl fields,
     and whatever lies between is the quoted user agent, rejoined with its own spaces. One split is
-    much cheaper than running the layout pattern again for each of the 19 fields."""
-    tok = F.split(F.col(line), " ")
+    much cheaper than running the layout pattern again for each of the 19 fields.
+
+    The token array is a column of its own: a projection feeding many fields is kept apart by the
+    optimizer, so the line is split once per row instead of once per field."""
+    staged = raw.withColumn("_tok", F.split(F.col(line), " "))
+    tok = F.col("_tok")
     n = F.size(tok)
+    staged = staged.withColumn("_agent", F.when(n >= 17, F.array_join(F.slice(tok, 15, n - 16), " ")))
 
     def t(i: int) -> Column:
         return F.try_element_at(tok, F.lit(i + 1 if i >= 0 else i))
@@ -66,11 +71,9 @@ def parse_fields(raw: DataFrame, line: str = "line") -> DataFrame:
     backend = t(3)
     client_port = F.substring_index(client, ":", -1)
     backend_port = F.substring_index(backend, ":", -1)
-    agent_quoted = F.when(n >= 17, F.array_join(F.slice(tok, 15, n - 16), " "))
     verb_quoted = t(11)
     proto_quoted = t(13)
     ts_text = t(0)
-    staged = raw.withColumn("_agent", agent_quoted)
     return staged.select(
         *[c for c in raw.columns if c != line],
         ts_text.alias("ts_text"),
