@@ -52,3 +52,25 @@ def test_minutes_and_sessions_match_batch(spark, scratch_dir):
     got = St.session_totals(spark, out)
     want = S.session_durations_of(S.session_table_of(S.session_buckets_of(A.parse_access_log(raw))))
     assert sorted(normalized(got.collect())) == sorted(normalized(want.collect()))
+
+
+def test_files_arriving_between_restarts(spark, scratch_dir):
+    """Half of the files are there at the first run, the rest arrive before the second; the result
+    equals the batch job over everything, with nothing lost or counted twice."""
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "access_log.parquet"))
+    folder = os.path.join(scratch_dir, "arriving")
+    chunks = raw.randomSplit([1.0] * 4, seed=3)
+    out, ck = os.path.join(scratch_dir, "a_out"), os.path.join(scratch_dir, "a_ck")
+    s_out, s_ck = os.path.join(scratch_dir, "a_s_out"), os.path.join(scratch_dir, "a_s_ck")
+    for i, chunk in enumerate(chunks[2:]):
+        chunk.write.parquet(os.path.join(folder, f"late{i}"))
+    St.ingest_stream(_stream_source(spark, folder), out, ck)
+    St.session_buckets_stream(_stream_source(spark, folder), s_out, s_ck)
+    for i, chunk in enumerate(chunks[:2]):
+        chunk.write.parquet(os.path.join(folder, f"early{i}"))
+    St.ingest_stream(_stream_source(spark, folder), out, ck)
+    St.session_buckets_stream(_stream_source(spark, folder), s_out, s_ck)
+    want = A.parse_access_log(raw).select(*St.INGEST_COLUMNS)
+    assert sorted(normalized(St.ingested_rows(spark, out).collect())) == sorted(normalized(want.collect()))
+    want_sessions = S.session_durations_of(S.session_table_of(S.session_buckets_of(A.parse_access_log(raw))))
+    assert sorted(normalized(St.session_totals(spark, s_out).collect())) == sorted(normalized(want_sessions.collect()))
