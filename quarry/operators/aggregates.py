@@ -48,3 +48,21 @@ def observe_counters(df: DataFrame, name: str, **metrics: Column) -> tuple[DataF
 def count_total_by_key(df: DataFrame, keys: Sequence[str], col: str, count_name: str, total_name: str) -> DataFrame:
     """Per key, the number of non-null ``col`` values and their sum, in one pass."""
     return df.groupBy(*keys).agg(F.count(col).alias(count_name), F.sum(col).alias(total_name))
+
+
+def reduce_sum(df: DataFrame, col: str) -> DataFrame:
+    """One-row 64-bit total of an integer column (null for empty input); partial sums per task."""
+    return df.agg(F.sum(F.col(col).cast("bigint")).alias("total"))
+
+
+def reduce_product(df: DataFrame, col: str) -> DataFrame:
+    """One-row product as a double (null for empty input); partial products per task."""
+    return df.agg(F.product(F.col(col).cast("double")).alias("product"))
+
+
+def ordered_difference(df: DataFrame, col: str, order: str) -> DataFrame:
+    """One row: the value that comes first in ``order`` minus all the others. Stated as
+    ``2 * first - sum`` so it is associative and aggregates partially, unlike a chain of subtractions
+    whose result would depend on how rows are split into tasks."""
+    first = F.min_by(F.col(col), F.col(order)).cast("bigint")
+    return df.agg((F.lit(2) * first - F.sum(F.col(col).cast("bigint"))).alias("difference"))

@@ -15,7 +15,7 @@ import inspect
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.time import parse_timestamp, truncate_to, utc_date
+from quarry.functions.time import epoch_second, parse_timestamp, truncate_to, utc_date
 from quarry.operators.relational import top_k
 from quarry.session import saved_path
 from quarry.sources.files import materialize_once
@@ -243,6 +243,22 @@ def approx_backend_time_quantiles_of(hits: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def arrival_hour(log_file: Column) -> Column:
+    """Start of the UTC hour a log file was shipped in, from its ``.../YYYY/MM/DD/HH.log`` name; null
+    when the name does not follow that form."""
+    pattern = r"([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})\.log$"
+    part = [F.regexp_extract(log_file, pattern, i).try_cast("int") for i in range(1, 5)]
+    return F.try_make_timestamp(part[0], part[1], part[2], part[3], F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
+
+
+def access_log_arrival_delay_of(hits: DataFrame) -> DataFrame:
+    """Lines per whole-hour delay between a hit's own hour and the hour of the file it arrived in
+    (0 for lines shipped in their own hour). The spread sizes how late a streaming job must still
+    accept lines; a null delay means the file name or the timestamp could not be read."""
+    delay = (epoch_second(arrival_hour(F.col("log_file"))) - epoch_second(truncate_to("ts", 3600))) / F.lit(3600)
+    return hits.groupBy(delay.cast("int").alias("delay_hours")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 # Reports over the raw lines.
 
 
@@ -337,6 +353,10 @@ def approx_backend_time_quantiles(spark: SparkSession, base_dir: str) -> DataFra
     return approx_backend_time_quantiles_of(access_log_hits(spark, base_dir))
 
 
+def access_log_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access_log_arrival_delay_of(access_log_hits(spark, base_dir))
+
+
 def repeated_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_log_lines_of(read_table(spark, base_dir, "access_log"))
 
@@ -414,3 +434,13 @@ SELECT (SELECT count(*) FROM access_log) AS lines,
        CAST(sum(sent_bytes) AS BIGINT) AS sent_bytes
 FROM ({ACCESS_LOG_INGEST_SQL})
 """
+ACCESS_LOG_ARRIVAL_DELAY_SQL = f"""
+SELECT CAST((epoch(make_timestamp(
+            CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 1) AS BIGINT),
+            CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 2) AS BIGINT),
+            CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 3) AS BIGINT),
+            CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 4) AS BIGINT), 0, 0))
+          - epoch(date_trunc('hour', ts))) / 3600 AS INTEGER) AS delay_hours,
+       count(*) AS lines
+FROM ({ACCESS_LOG_INGEST_SQL}) GROUP BY 1
+"""

@@ -67,3 +67,39 @@ def test_observed_counters_see_rows_before_a_filter(spark):
     observed, obs = observe_counters(df, "quality", rows=F.count(F.lit(1)), missing=F.count_if(F.col("salary").isNull()))
     assert observed.where(F.col("country") == "Canada").count() == 2
     assert obs.get == {"rows": 3, "missing": 1}
+
+
+def test_global_reductions(spark):
+    from quarry.operators.aggregates import ordered_difference, reduce_product, reduce_sum
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([1, 2, 3, 4, 5])], "pos int, v int").repartition(3)
+    assert reduce_sum(df, "v").first().total == 15
+    assert reduce_product(df, "v").first().product == 120.0
+    assert ordered_difference(df, "v", "pos").first().difference == -13
+    empty = df.where("v > 9")
+    assert reduce_sum(empty, "v").first().total is None
+    assert reduce_product(empty, "v").first().product is None
+
+
+def test_window_helpers(spark):
+    import datetime as dt
+
+    from quarry.functions.numeric import threshold_flag
+    from quarry.functions.time import seconds_between
+    from quarry.operators.windows import partition_total, previous_value, running_sum
+
+    df = spark.createDataFrame([("a", 1, 10), ("a", 2, 5), ("a", 2, 1), ("b", 1, 7)], "k string, t int, v int")
+    df = previous_value(df, ["k"], "t", "t", "prev_t")
+    df = running_sum(df, ["k"], "t", "v", "run")
+    df = partition_total(df, ["k"], "v", "total")
+    rows = sorted((r.k, r.t, r.v, r.prev_t, r.run, r.total) for r in df.collect())
+    assert [(k, t, run, total) for k, t, _, _, run, total in rows] == [
+        ("a", 1, 10, 16), ("a", 2, 16, 16), ("a", 2, 16, 16), ("b", 1, 7, 7)
+    ]
+    assert [p for k, t, _, p, _, _ in rows if t == 1] == [None, None]
+    ts = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 9, 30, 0, 100000), dt.datetime(2024, 1, 1, 9, 0, 0, 900000), 1800.0), (None, None, None)],
+        "a timestamp, b timestamp, x double",
+    )
+    got = ts.select(seconds_between("a", "b").alias("d"), threshold_flag("x", 1800).alias("f")).collect()
+    assert [(r.d, r.f) for r in got] == [(1800, 1), (None, 0)]
