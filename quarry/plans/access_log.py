@@ -434,7 +434,7 @@ SELECT (SELECT count(*) FROM access_log) AS lines,
        CAST(sum(sent_bytes) AS BIGINT) AS sent_bytes
 FROM ({ACCESS_LOG_INGEST_SQL})
 """
-ACCESS_LOG_ARRIVAL_DELAY_SQL = f"""
+ACCESS_LOG_ARRIVAL_DELAY_SQL = rf"""
 SELECT CAST((epoch(make_timestamp(
             CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 1) AS BIGINT),
             CAST(regexp_extract(log_file, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})\.log$', 2) AS BIGINT),
