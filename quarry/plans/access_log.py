@@ -279,17 +279,17 @@ def first_log_lines_of(raw: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select(F.col("position").cast("int"), "log_file", "line_no", "line")
 
 
-def access_log_summary_of(raw: DataFrame) -> DataFrame:
-    """One-row quality summary of the raw lines.
-
-    Three one-row aggregates - plain counters, distinct clients of valid lines, and the surplus copies
-    of repeated lines (distinct lines = lines - surplus, exact) - are stacked and folded into one row,
-    instead of one aggregate with two distinct counts, which Spark would plan by tripling every row
-    before the shuffle."""
-    ok = layout_ok(F.col("line"))
-    parsed = parse_fields(raw.select(ok.alias("_ok"), F.col("line").alias("_line")), line="_line")
-    v = F.col("_ok")
-    counters = parsed.agg(
+def access_log_summary_of(saved: DataFrame, raw: DataFrame) -> DataFrame:
+    """One-row quality summary from the saved parsed table (``layout`` valid/invalid, typed columns)
+    and the raw lines.
+
+    Counters come from a columnar scan of the saved table; only the distinct-line count needs the raw
+    text, and it is exact from the repeated lines (distinct = lines - surplus copies), which are found
+    by hash first. The three one-row aggregates are stacked and folded into one row, instead of one
+    aggregate with two distinct counts, which Spark would plan by multiplying every row before the
+    shuffle."""
+    v = F.col("layout") == "valid"
+    counters = saved.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(v).alias("valid_lines"),
         F.count_if(~v).alias("invalid_lines"),
@@ -298,7 +298,7 @@ def access_log_summary_of(raw: DataFrame) -> DataFrame:
         F.max(F.when(v, F.col("ts"))).alias("max_ts"),
         F.sum(F.when(v, F.col("sent_bytes"))).cast("bigint").alias("sent_bytes"),
     )
-    clients = parsed.where(v).agg(F.count_distinct("client_ip").alias("clients"))
+    clients = saved.where(v).agg(F.count_distinct("client_ip").alias("clients"))
     surplus = repeated_log_lines_of(raw).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("surplus"))
     stacked = counters.unionByName(clients, allowMissingColumns=True).unionByName(surplus, allowMissingColumns=True)
     row = stacked.agg(
@@ -366,7 +366,7 @@ def first_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def access_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return access_log_summary_of(read_table(spark, base_dir, "access_log"))
+    return access_log_summary_of(saved_access_log(spark, base_dir), read_table(spark, base_dir, "access_log"))
 
 
 # Reference SQL (DuckDB dialect, tables as views), written with one capture group per field.

@@ -62,9 +62,11 @@ def test_bad_lines_are_quarantined(spark):
     assert [r.line_no for r in A.bad_access_log_lines(raw).orderBy("line_no").collect()] == list(range(2, 2 + len(BAD)))
 
 
-def test_summary_counts(spark):
+def test_summary_counts(spark, scratch_dir):
     raw = _raw(spark, [GOOD, GOOD, BAD_HOUR, ""])
-    r = A.access_log_summary_of(raw).first()
+    path = os.path.join(scratch_dir, "saved")
+    A.write_parsed_access_log(raw, path)
+    r = A.access_log_summary_of(spark.read.parquet(path), raw).first()
     assert (r.lines, r.valid_lines, r.invalid_lines, r.null_ts_lines, r.distinct_lines, r.clients) == (4, 3, 1, 1, 3, 1)
     assert r.sent_bytes == 3 * 512
 
