@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import access_log as A
@@ -11,13 +12,12 @@ from quarry.sources.tables import read_table
 from tests.compare import data_dir
 
 
-def test_distinct_clients_per_day_within_5_percent(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_clients_per_day_within_5_percent(spark, scale):
+    base = data_dir(scale)
     hits = A.access_log_hits(spark, base)
-    exact = {
-        r.day: r.n
-        for r in hits.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("client_ip").alias("n")).collect()
-    }
+    timed = hits.where(F.col("ts").isNotNull())
+    exact = {r.day: r.n for r in timed.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("client_ip").alias("n")).collect()}
     for r in A.approx_distinct_clients_per_day(spark, base).collect():
         assert abs(r.clients_estimate - exact[r.day]) <= 0.05 * exact[r.day]
 
@@ -29,8 +29,9 @@ def _rank_ok(values, q, got, slack):
     return any(abs(rank - q * n) <= slack for rank in ranks)
 
 
-def test_backend_quantiles_rank_error(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backend_quantiles_rank_error(spark, scale):
+    base = data_dir(scale)
     hits = A.access_log_hits(spark, base).where(F.col("backend_ip").isNotNull() & (F.col("backend_time") >= 0))
     groups = {r.backend_ip: r.v for r in hits.groupBy("backend_ip").agg(F.collect_list("backend_time").alias("v")).collect()}
     for r in A.approx_backend_time_quantiles(spark, base).collect():
@@ -40,8 +41,9 @@ def test_backend_quantiles_rank_error(spark):
             assert _rank_ok(values, q, got, max(1.0, 0.01 * len(values)))
 
 
-def test_salary_median_rank_error(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salary_median_rank_error(spark, scale):
+    base = data_dir(scale)
     sv = read_table(spark, base, "survey_responses").where(F.col("country").isNotNull())
     groups = {r.country: [x for x in r.v] for r in sv.groupBy("country").agg(F.collect_list("salary_midpoint").alias("v")).collect()}
     for r in SV.approx_salary_median_by_country(spark, base).collect():
