@@ -106,9 +106,21 @@ def parse_fields(raw: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def parse_access_log(raw: DataFrame) -> DataFrame:
-    """Valid lines of ``raw`` (log_file, line_no, line) as typed rows; repeated lines stay repeated."""
-    return parse_fields(raw.where(layout_ok(F.col("line"))).select("log_file", "line_no", "line"))
+def parse_access_log(raw: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Valid lines of ``raw`` (log_file, line_no, line) as typed rows; repeated lines stay repeated.
+
+    ``on_error='quarantine'`` leaves lines outside the layout out (see :func:`bad_access_log_lines`);
+    ``on_error='fail'`` makes the job fail on the first such line, naming its file and line number.
+    The check is the row filter itself, so column pruning cannot remove it."""
+    ok = layout_ok(F.col("line"))
+    if on_error == "fail":
+        problem = F.concat(F.lit("line outside the access-log layout: "), F.col("log_file"), F.lit(":"), F.col("line_no").cast("string"))
+        keep = F.when(ok, F.lit(True)).otherwise(F.raise_error(problem).cast("boolean"))
+    elif on_error == "quarantine":
+        keep = ok
+    else:
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return parse_fields(raw.where(keep).select("log_file", "line_no", "line"))
 
 
 def bad_access_log_lines(raw: DataFrame) -> DataFrame:

@@ -100,3 +100,12 @@ def test_hourly_and_backend_reports(spark):
     assert hours == [(dt.datetime(2024, 1, 1, 9), 2, 1, 1)]
     rates = {r.backend_ip: (r.hits, r.errors_5xx, r.error_rate) for r in A.backend_error_rate_of(hits).collect()}
     assert rates == {"10.0.0.1": (2, 0, 0.0), None: (1, 1, 1.0)}
+
+
+def test_fail_mode_stops_on_a_bad_line_even_when_no_field_is_read(spark):
+    raw = _raw(spark, [GOOD, GOOD[:50]])
+    assert A.parse_access_log(_raw(spark, [GOOD]), on_error="fail").count() == 1
+    with pytest.raises(Exception, match="f.log:2"):
+        A.parse_access_log(raw, on_error="fail").select("log_file").collect()
+    with pytest.raises(ValueError):
+        A.parse_access_log(raw, on_error="skip")
