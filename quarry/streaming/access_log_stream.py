@@ -19,12 +19,15 @@ from the checkpoint and only processes new files.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.time import truncate_to
 from quarry.operators.windows import number_bucket_sessions, session_bucket
-from quarry.plans.access_log import bad_access_log_lines, parse_access_log
+from quarry.plans.access_log import ACCESS_LOG_LAYOUT, bad_access_log_lines, parse_access_log, parse_fields
 from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of
 from quarry.session import saved_path
 from quarry.sources.tables import table_path
@@ -145,25 +148,30 @@ def session_totals(spark: SparkSession, output: str, gap: int = SESSION_GAP_SECO
 # Jobs over the tables under base_dir.
 
 
-def _locations(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str, str]:
+def _locations(spark: SparkSession, base_dir: str, name: str, job) -> tuple[str, str, str]:
+    """Source, output and checkpoint of a stream job. The folder is keyed by the input and by a
+    digest of the job's code, so a changed query never resumes from a checkpoint whose state or
+    output layout it cannot read."""
     source = table_path(base_dir, "access_log")
-    root = saved_path(spark, "streams", name, source)
+    code = inspect.getsource(job) + inspect.getsource(parse_fields) + ACCESS_LOG_LAYOUT
+    digest = hashlib.sha1(code.encode()).hexdigest()[:10]
+    root = saved_path(spark, "streams", f"{name}-{digest}", source)
     return source, f"{root}/output", f"{root}/checkpoint"
 
 
 def stream_access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "access_log_ingest")
+    source, output, checkpoint = _locations(spark, base_dir, "access_log_ingest", ingest_stream)
     ingest_stream(raw_log_stream(spark, source), output, checkpoint)
     return ingested_rows(spark, output)
 
 
 def stream_hits_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "hits_per_minute")
+    source, output, checkpoint = _locations(spark, base_dir, "hits_per_minute", hits_per_minute_stream)
     hits_per_minute_stream(raw_log_stream(spark, source), output, checkpoint)
     return minute_figures(spark, output)
 
 
 def stream_session_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "session_durations")
+    source, output, checkpoint = _locations(spark, base_dir, "session_durations", session_buckets_stream)
     session_buckets_stream(raw_log_stream(spark, source), output, checkpoint)
     return session_totals(spark, output)
