@@ -145,13 +145,12 @@ def write_parsed_access_log(raw: DataFrame, path: str) -> None:
     so a very busy client is split by time over several tasks rather than landing in one."""
     ok = layout_ok(F.col("line"))
     tagged = raw.select("log_file", "line_no", "line", F.when(ok, "valid").otherwise("invalid").alias("layout"))
-    # The typed fields are parsed for every line (the parse never fails) and left unmasked: masking
-    # each one behind the layout test would hide the shared split from subexpression elimination
-    # and re-split the line per field. Readers of the invalid side only take log_file, line_no, line.
+    # Every line goes through the parse (it never fails); typed fields of invalid lines are nulled
+    # and their raw text kept, while valid lines drop the raw text.
     parsed = parse_fields(tagged.withColumn("_raw", F.col("line")), line="line")
-    parsed = parsed.withColumn("line", F.when(F.col("layout") == "invalid", F.col("_raw"))).drop("_raw")
-    typed = [c for c in PARSED_COLUMNS if c not in ("log_file", "line_no")]
-    out = parsed.select("layout", "log_file", "line_no", *typed, "line")
+    valid = F.col("layout") == "valid"
+    typed = [F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS if c not in ("log_file", "line_no")]
+    out = parsed.select("layout", "log_file", "line_no", *typed, F.when(~valid, F.col("_raw")).alias("line"))
     out.orderBy("layout", "client_ip", "ts", "log_file", "line_no").write.mode("errorifexists").partitionBy(
         "layout"
     ).parquet(path)
