@@ -16,7 +16,9 @@ SAVED_LAYOUT_VERSION = "v1"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None, **conf: str) -> SparkSession:
-    """Session with the settings every quarry job assumes: UTC time, AQE with skew handling."""
+    """Session with the settings quarry's jobs are tuned for: UTC time, adaptive execution with skew
+    handling, and a disk-backed state store for the stream jobs. The jobs also run on any other
+    session; they do not depend on the time zone."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +27,11 @@ def build_session(app_name: str = "quarry", master: str | None = None, **conf: s
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # streaming state on local disk (RocksDB) rather than in executor memory: the stream jobs
+        # keep state per key without a watermark
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
