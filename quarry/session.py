@@ -32,6 +32,8 @@ def build_session(app_name: str = "quarry", master: str | None = None, **conf: s
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        # checkpoint files of finished work are removed by Spark once nothing references them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
