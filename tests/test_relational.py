@@ -103,3 +103,30 @@ def test_window_helpers(spark):
     )
     got = ts.select(seconds_between("a", "b").alias("d"), threshold_flag("x", 1800).alias("f")).collect()
     assert [(r.d, r.f) for r in got] == [(1800, 1), (None, 0)]
+
+
+def test_count_distinct_and_first_three(spark):
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "pos int, word string")
+    assert df.count() == 7
+    assert df.select("word").distinct().count() == 5
+    assert [r.word for r in top_k(df, [F.col("pos")], 3).collect()] == ["spark", "hadoop", "spark"]
+
+
+def test_counts_by_key(spark):
+    from quarry.plans.prose import word_count_of
+
+    lines = spark.createDataFrame([(1, 1, "one two two three three three")], "doc_id bigint, line_no int, line string")
+    assert {r.word: r["count"] for r in word_count_of(lines, "space").collect()} == {"one": 1, "two": 2, "three": 3}
+
+
+def test_four_join_kinds_keep_one_key_column(spark):
+    from quarry.plans.countries import country_join_of
+
+    survey = spark.createDataFrame(
+        [(1, "Tom", 29.0), (2, "John", None), (3, None, 5.0)], "respondent_id bigint, country string, salary_midpoint double"
+    )
+    airports = spark.createDataFrame([(1, "John"), (2, "Mary"), (3, None)], "airport_id bigint, country string")
+    sizes = {how: country_join_of(survey, airports, how).count() for how in ["inner", "left", "right", "full"]}
+    assert sizes == {"inner": 1, "left": 2, "right": 2, "full": 3}
+    full = sorted(tuple(r) for r in country_join_of(survey, airports, "full").collect())
+    assert full == [("John", 1, None, 1), ("Mary", None, None, 1), ("Tom", 1, 29.0, None)]
