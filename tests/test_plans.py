@@ -48,3 +48,13 @@ def test_upper_case_is_unicode_full_mapping(spark):
     df = spark.createDataFrame([(1, "x", "Côte d'Ivoire"), (2, "y", "straße"), (3, "z", None)], "airport_id bigint, name string, country string")
     got = [r.country_upper for r in airports.airports_upper_country_of(df).orderBy("airport_id").collect()]
     assert got == ["Côte d'Ivoire".upper(), "straße".upper(), None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upper_case_matches_python_on_the_whole_table(spark, scale):
+    rows = airports.airports_upper_country(spark, data_dir(scale)).collect()
+    countries = {r.airport_id: r.country for r in spark.read.parquet(f"{data_dir(scale)}/airports.parquet").collect()}
+    assert len(rows) == len(countries)
+    for r in rows:
+        c = countries[r.airport_id]
+        assert r.country_upper == (None if c is None else c.upper())
