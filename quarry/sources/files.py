@@ -6,6 +6,7 @@ over the data and guesses differently from file to file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -60,17 +61,38 @@ def materialize_once(
     path: str,
     build: Callable[[str], None],
 ) -> DataFrame:
-    """Read the Parquet table at ``path``; when nothing is there yet, call ``build(path)`` to write it
-    and read the result.
-
-    Only a missing path triggers a build. A path that exists but cannot be read (a half-written
-    folder, a schema clash, missing permissions) raises, because rebuilding over it would hide the
-    problem or delete data this run did not write.
-    """
+    """The Parquet table saved at ``path``, built by ``build(folder)`` when there is none yet.
+
+    Layout: ``path/versions/<id>/`` holds the data and ``path/current`` (a one-line text dataset)
+    names the complete version. The pointer is written only after the build succeeded, so a run that
+    dies half-way leaves no pointer and the next run builds a fresh version beside the abandoned one
+    (nothing is deleted). Only a missing pointer triggers a build; a pointer that exists but cannot be
+    read, is empty, or names an unreadable version raises, because rebuilding would hide the fault.
+    If two runs build at once, the first pointer written wins and both return that version."""
+    pointer = f"{path.rstrip('/')}/current"
+    version = _read_pointer(spark, pointer)
+    if version is None:
+        version = uuid.uuid4().hex
+        build(f"{path.rstrip('/')}/versions/{version}")
+        try:
+            spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("errorifexists").text(pointer)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version = _read_pointer(spark, pointer)
+        if version is None:
+            raise RuntimeError(f"saved table pointer {pointer} was not written")
+    return spark.read.parquet(f"{path.rstrip('/')}/versions/{version}")
+
+
+def _read_pointer(spark: SparkSession, pointer: str) -> str | None:
+    """The version named by ``pointer``; None when the pointer does not exist."""
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.text(pointer).take(2)
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-    build(path)
-    return spark.read.parquet(path)
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if len(rows) != 1 or not rows[0].value:
+        raise RuntimeError(f"saved table pointer {pointer} is incomplete or ambiguous; remove it to rebuild")
+    return rows[0].value

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarry.plans import access_log as A
@@ -81,16 +80,30 @@ def test_saved_table_is_built_once_and_reused(spark, scratch_dir):
 
     first = materialize_once(spark, path, build)
     again = materialize_once(spark, path, build)
-    assert builds == [path]
+    assert len(builds) == 1 and builds[0].startswith(os.path.join(path, "versions"))
     assert first.where(F.col("layout") == "valid").count() == 2
     assert again.where(F.col("layout") == "invalid").count() == len(BAD)
 
 
 def test_unreadable_saved_table_fails_loudly(spark, scratch_dir):
     path = os.path.join(scratch_dir, "half-written")
-    os.makedirs(os.path.join(path, "_temporary"))
-    with pytest.raises(AnalysisException):
-        materialize_once(spark, path, lambda p: pytest.fail("must not rebuild over an existing folder"))
+    os.makedirs(os.path.join(path, "current", "_temporary"))
+    with pytest.raises(RuntimeError):
+        materialize_once(spark, path, lambda p: pytest.fail("must not rebuild over an existing pointer"))
+
+
+def test_abandoned_build_is_left_alone_and_rebuilt(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "abandoned")
+    os.makedirs(os.path.join(path, "versions", "deadbeef", "_temporary"))
+    builds = []
+
+    def build(p):
+        builds.append(p)
+        A.write_parsed_access_log(_raw(spark, [GOOD]), p)
+
+    assert materialize_once(spark, path, build).count() == 1
+    assert len(builds) == 1
+    assert os.path.isdir(os.path.join(path, "versions", "deadbeef"))
 
 
 def test_hourly_and_backend_reports(spark):

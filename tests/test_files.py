@@ -66,4 +66,4 @@ def test_materialize_once_builds_only_when_missing(spark, scratch_dir):
 
     assert files.materialize_once(spark, out, build).count() == 1
     assert files.materialize_once(spark, out, build).count() == 1
-    assert calls == [out]
+    assert len(calls) == 1
