@@ -107,7 +107,7 @@ def sessionize(
         F.max(ts).alias("last_ts"),
         F.count(F.lit(1)).alias("hits"),
     )
-    per_second = per_second.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(min(bucket_seconds, gap_seconds))))
+    per_second = per_second.withColumn("_bucket", session_bucket("first_ts", gap_seconds, bucket_seconds))
     buckets = number_bucket_sessions(
         per_second.groupBy(user, "_bucket").agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("hits").alias("hits")
