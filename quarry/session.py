@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,18 +45,24 @@ def build_session(app_name: str = "quarry", master: str | None = None, **conf: s
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; also registered as the RDD checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (it holds saved tables, "
-            "streaming checkpoints and report outputs)"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The shared folder for saved tables, checkpoints and reports: ``spark.checkpoint.dir`` when the
+    session names one, else a checkpoint folder already registered on the context. Only a local-mode
+    session with neither gets a fresh temporary folder; on a cluster the setting is required, because
+    a machine-local folder would not be seen by the executors."""
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (it holds saved tables, "
+                "streaming checkpoints and report outputs)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def input_key(*paths: str) -> str:
