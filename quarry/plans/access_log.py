@@ -163,16 +163,19 @@ def _parser_fingerprint() -> str:
     return hashlib.sha1((source + ACCESS_LOG_LAYOUT).encode()).hexdigest()[:10]
 
 
-def saved_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The saved parsed table for ``base_dir``'s access log, built if missing (see
-    :func:`write_parsed_access_log`)."""
+def saved_access_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+    """The saved parsed table for ``base_dir``'s access log, built if missing or when ``refresh`` is
+    set (see :func:`write_parsed_access_log`). For a log folder that keeps growing, the stream ingest
+    in :mod:`quarry.streaming.access_log_stream` appends new files instead of rebuilding."""
     path = saved_path(spark, "tables", f"access_log_parsed-{_parser_fingerprint()}", table_path(base_dir, "access_log"))
-    return materialize_once(spark, path, lambda p: write_parsed_access_log(read_table(spark, base_dir, "access_log"), p))
+    return materialize_once(
+        spark, path, lambda p: write_parsed_access_log(read_table(spark, base_dir, "access_log"), p), refresh
+    )
 
 
-def access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def access_log_ingest(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """Typed rows of every valid access-log line, from the saved table (built on first use)."""
-    return saved_access_log(spark, base_dir).where(F.col("layout") == "valid").select(*PARSED_COLUMNS)
+    return saved_access_log(spark, base_dir, refresh).where(F.col("layout") == "valid").select(*PARSED_COLUMNS)
 
 
 def access_log_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:

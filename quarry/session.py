@@ -13,7 +13,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Format version of everything quarry saves under the work folder; bump it when a saved layout changes.
-SAVED_LAYOUT_VERSION = "v2"
+SAVED_LAYOUT_VERSION = "v3"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None, **conf: str) -> SparkSession:

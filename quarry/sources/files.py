@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,39 +61,34 @@ def materialize_once(
     spark: SparkSession,
     path: str,
     build: Callable[[str], None],
+    refresh: bool = False,
 ) -> DataFrame:
-    """The Parquet table saved at ``path``, built by ``build(folder)`` when there is none yet.
-
-    Layout: ``path/versions/<id>/`` holds the data and ``path/current`` (a one-line text dataset)
-    names the complete version. The pointer is written only after the build succeeded, so a run that
-    dies half-way leaves no pointer and the next run builds a fresh version beside the abandoned one
-    (nothing is deleted). Only a missing pointer triggers a build; a pointer that exists but cannot be
-    read, is empty, or names an unreadable version raises, because rebuilding would hide the fault.
-    If two runs build at once, the first pointer written wins and both return that version."""
-    pointer = f"{path.rstrip('/')}/current"
-    version = _read_pointer(spark, pointer)
+    """The Parquet table saved at ``path``, built by ``build(folder)`` when there is none yet (or
+    again when ``refresh`` is set, for an input that has grown).
+
+    Layout: ``path/versions/<id>/`` holds each build and ``path/pointers/<stamp>-<id>/`` one line
+    naming it, written only after the build succeeded; the newest complete pointer wins. A run that
+    dies half-way leaves no complete pointer, so the next run builds a fresh version beside the
+    abandoned one, and nothing is ever deleted. A pointer that names a version which cannot be read
+    raises, because rebuilding would hide the fault."""
+    root = path.rstrip("/")
+    version = None if refresh else _newest_version(spark, root)
     if version is None:
-        version = uuid.uuid4().hex
-        build(f"{path.rstrip('/')}/versions/{version}")
-        try:
-            spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("errorifexists").text(pointer)
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            version = _read_pointer(spark, pointer)
-        if version is None:
-            raise RuntimeError(f"saved table pointer {pointer} was not written")
-    return spark.read.parquet(f"{path.rstrip('/')}/versions/{version}")
-
-
-def _read_pointer(spark: SparkSession, pointer: str) -> str | None:
-    """The version named by ``pointer``; None when the pointer does not exist."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{stamp}-{uuid.uuid4().hex[:12]}"
+        build(f"{root}/versions/{version}")
+        pointer = spark.createDataFrame([(version,)], "value string").coalesce(1)
+        pointer.write.mode("errorifexists").text(f"{root}/pointers/{version}")
+    return spark.read.parquet(f"{root}/versions/{version}")
+
+
+def _newest_version(spark: SparkSession, root: str) -> str | None:
+    """The version named by the newest complete pointer under ``root``; None when there is none."""
     try:
-        rows = spark.read.text(pointer).take(2)
+        pointers = spark.read.option("recursiveFileLookup", "true").text(f"{root}/pointers")
+        names = [r.value for r in pointers.collect()]
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    if len(rows) != 1 or not rows[0].value:
-        raise RuntimeError(f"saved table pointer {pointer} is incomplete or ambiguous; remove it to rebuild")
-    return rows[0].value
+    return max(names) if names else None

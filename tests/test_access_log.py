@@ -85,16 +85,17 @@ def test_saved_table_is_built_once_and_reused(spark, scratch_dir):
     assert again.where(F.col("layout") == "invalid").count() == len(BAD)
 
 
-def test_unreadable_saved_table_fails_loudly(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "half-written")
-    os.makedirs(os.path.join(path, "current", "_temporary"))
-    with pytest.raises(RuntimeError):
+def test_pointer_to_a_missing_version_fails_loudly(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "dangling")
+    spark.createDataFrame([("20990101T000000000000-gone",)], "value string").write.text(os.path.join(path, "pointers", "p"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         materialize_once(spark, path, lambda p: pytest.fail("must not rebuild over an existing pointer"))
 
 
 def test_abandoned_build_is_left_alone_and_rebuilt(spark, scratch_dir):
     path = os.path.join(scratch_dir, "abandoned")
     os.makedirs(os.path.join(path, "versions", "deadbeef", "_temporary"))
+    os.makedirs(os.path.join(path, "pointers", "half", "_temporary"))
     builds = []
 
     def build(p):
@@ -106,6 +107,17 @@ def test_abandoned_build_is_left_alone_and_rebuilt(spark, scratch_dir):
     assert os.path.isdir(os.path.join(path, "versions", "deadbeef"))
 
 
+def test_refresh_builds_a_new_version_that_later_reads_use(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "refreshed")
+
+    def build_from(lines):
+        return lambda p: A.write_parsed_access_log(_raw(spark, lines), p)
+
+    assert materialize_once(spark, path, build_from([GOOD])).count() == 1
+    assert materialize_once(spark, path, build_from([GOOD, GOOD, NO_BACKEND]), refresh=True).count() == 3
+    assert materialize_once(spark, path, lambda p: pytest.fail("must reuse")).count() == 3
+
+
 def test_hourly_and_backend_reports(spark):
     raw = _raw(spark, [GOOD, NO_BACKEND, BAD_HOUR])
     hits = A.parse_access_log(raw)
