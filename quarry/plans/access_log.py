@@ -236,12 +236,16 @@ def backend_error_rate_of(hits: DataFrame) -> DataFrame:
     return g.withColumn("error_rate", F.col("errors_5xx") / F.col("hits"))
 
 
-def approx_distinct_clients_per_day_of(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per UTC day (relative standard deviation ``rsd``)."""
+def approx_distinct_clients_per_day_of(hits: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct clients per UTC day, next to the exact hit count.
+
+    The sketch (2^lg_k buckets; relative standard error about 1.04 / sqrt(2^lg_k), 0.8 % at 14) is a
+    compact binary value merged map-side, so its cost does not grow with the number of hits per
+    day, and per-day sketches could be kept and merged into longer periods without a rescan."""
     timed = hits.where(F.col("ts").isNotNull())
     return timed.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("client_ip", rsd).cast("bigint").alias("clients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k)).cast("bigint").alias("clients_estimate"),
     )
 
 
