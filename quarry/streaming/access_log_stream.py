@@ -13,8 +13,9 @@
   bucket, and the assembly then splits or merges that client's sessions as the full log would.
 
 Each job takes a checkpoint folder (by default under the shared work folder, keyed by the input) and
-runs the available input to completion with ``Trigger.AvailableNow``; running it again resumes
-from the checkpoint and only processes new files.
+either runs the available input to completion with ``Trigger.AvailableNow`` - running it again
+resumes from the checkpoint and only processes new files - or, given ``every``, keeps running with
+a processing-time trigger and returns the query handle.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.time import truncate_to
 from quarry.operators.windows import number_bucket_sessions, session_bucket
@@ -50,16 +52,21 @@ def raw_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _run_available(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery | None:
+    """With ``every`` unset, process everything available now and return when done; otherwise keep
+    running with a micro-batch every ``every`` (such as ``"1 minute"``) and return the query."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 # ---------------------------------------------------------------------------------------------
 # Ingest
 
 
-def ingest_stream(raw: DataFrame, output: str, checkpoint: str) -> None:
+def ingest_stream(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Parse and validate every arriving line; append typed rows (``layout=valid``) and quarantined
     lines (``layout=invalid``) to the Parquet table at ``output``."""
     valid = parse_access_log(raw).select(*INGEST_COLUMNS, F.lit(None).cast("string").alias("line"))
@@ -75,7 +82,7 @@ def ingest_stream(raw: DataFrame, output: str, checkpoint: str) -> None:
     )
     both = valid.withColumn("layout", F.lit("valid")).unionByName(invalid.withColumn("layout", F.lit("invalid")))
     writer = both.writeStream.format("parquet").option("path", output).partitionBy("layout").outputMode("append")
-    _run_available(writer, checkpoint)
+    return _start(writer, checkpoint, every)
 
 
 def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -91,7 +98,7 @@ def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
 # Hits per minute
 
 
-def hits_per_minute_stream(raw: DataFrame, output: str, checkpoint: str) -> None:
+def hits_per_minute_stream(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Per (minute, client) running hit counts; every micro-batch appends the counts it changed."""
     hits = parse_access_log(raw).where(F.col("ts").isNotNull())
     counts = hits.groupBy(truncate_to("ts", 60).alias("minute"), "client_ip").agg(F.count(F.lit(1)).alias("hits"))
@@ -99,7 +106,7 @@ def hits_per_minute_stream(raw: DataFrame, output: str, checkpoint: str) -> None
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
-    _run_available(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
 
 
 def minute_figures(spark: SparkSession, output: str) -> DataFrame:
@@ -116,7 +123,9 @@ def minute_figures(spark: SparkSession, output: str) -> DataFrame:
 # Session durations
 
 
-def session_buckets_stream(raw: DataFrame, output: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS) -> None:
+def session_buckets_stream(
+    raw: DataFrame, output: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS, every: str | None = None
+) -> StreamingQuery | None:
     """Per (client, time bucket) first/last timestamp and hit count in the state store; every
     micro-batch appends the buckets it changed. A bucket is narrower than the session gap, so it
     always lies in one session, and sessions are assembled from these rows when read."""
@@ -128,7 +137,7 @@ def session_buckets_stream(raw: DataFrame, output: str, checkpoint: str, gap: in
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
-    _run_available(buckets.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return _start(buckets.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
 
 
 def session_totals(spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -74,3 +74,14 @@ def test_files_arriving_between_restarts(spark, scratch_dir):
     assert sorted(normalized(St.ingested_rows(spark, out).collect())) == sorted(normalized(want.collect()))
     want_sessions = S.session_durations_of(S.session_table_of(S.session_buckets_of(A.parse_access_log(raw))))
     assert sorted(normalized(St.session_totals(spark, s_out).collect())) == sorted(normalized(want_sessions.collect()))
+
+
+def test_continuous_trigger_returns_a_running_query(spark, scratch_dir):
+    raw, folder = _split_into_files(spark, scratch_dir, parts=2)
+    out, ck = os.path.join(scratch_dir, "c_out"), os.path.join(scratch_dir, "c_ck")
+    query = St.ingest_stream(_stream_source(spark, folder), out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert St.ingested_rows(spark, out).count() == A.parse_access_log(raw).count()
