@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,13 @@ INGEST_COLUMNS = ["log_file", "line_no", "ts", "client_ip", "url", "balancer_sta
 
 
 def raw_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the Parquet table at ``path`` as a stream. ``path`` may be a folder that receives new
-    part files, or a single file (streamed from its folder with a file-name filter)."""
+    """Rows of the Parquet table at ``path`` as a stream. ``path`` is normally a folder that receives
+    new part files; a single local file is streamed from its folder with a file-name filter."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if single_file:
-        folder, name = path.rstrip("/").rsplit("/", 1)
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
