@@ -134,3 +134,19 @@ def test_fail_mode_stops_on_a_bad_line_even_when_no_field_is_read(spark):
         A.parse_access_log(raw, on_error="fail").select("log_file").collect()
     with pytest.raises(ValueError):
         A.parse_access_log(raw, on_error="skip")
+
+
+def test_hours_and_days_are_utc_whatever_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        late = GOOD.replace("2024-01-01T09:00:00.250000Z", "2024-01-01T23:30:00.000000Z")
+        hits = A.parse_access_log(_raw(spark, [late]))
+        hour = A.hits_per_hour_of(hits).first().hour
+        day = A.approx_distinct_clients_per_day_of(hits).first().day
+        delay = A.access_log_arrival_delay_of(hits.withColumn("log_file", F.lit("lb/2024/01/02/01.log"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hour == dt.datetime(2024, 1, 1, 23)
+    assert day == dt.date(2024, 1, 1)
+    assert delay.delay_hours == 2
