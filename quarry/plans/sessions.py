@@ -1,10 +1,9 @@
 """Web sessions over parsed access-log hits: 30-minute inactivity sessions per client IP and the
 engagement metrics built on them.
 
-Session time is the sum of the gaps of a session's hits, *including* the idle gap that opened
-it, so it can exceed the session's span; a client's
-first session totals null when it is a single hit. :func:`session_spans_of` gives the conventional
-last-minus-first figure alongside.
+Session time is the sum of the gaps of a session's hits, *including* the idle gap that opened it,
+so it can exceed the session's span; a client's first session totals null when it is a single hit.
+:func:`session_spans_of` gives the conventional last-minus-first figure alongside.
 """
 
 from __future__ import annotations
@@ -78,9 +77,9 @@ def average_session_time_of(durations: DataFrame) -> DataFrame:
 
 
 def unique_urls_per_session_of(hits: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Distinct URLs per session. URLs are first made distinct per (client, bucket) - partial
-    aggregation, so repeated requests never cross the network - then mapped to sessions through the
-    bucket summary and counted per session."""
+    """Distinct URLs per session. URLs are first made distinct per (client, bucket) - with partial
+    aggregation, so repeated requests are combined before the shuffle - then mapped to sessions
+    through the bucket summary and counted per session."""
     timed = timed_hits(hits)
     per_bucket = timed.select("client_ip", session_bucket("ts", SESSION_GAP_SECONDS).alias("_bucket"), "url").distinct()
     mapped = per_bucket.join(buckets.select("client_ip", "_bucket", "session_no"), ["client_ip", "_bucket"])
