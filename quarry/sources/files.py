@@ -72,6 +72,10 @@ def materialize_once(
     abandoned one, and nothing is ever deleted. A pointer that names a version which cannot be read
     raises, because rebuilding would hide the fault."""
     root = path.rstrip("/")
+    memo_key = (spark.sparkContext.applicationId, root)
+    if not refresh and memo_key in _RESOLVED:
+        version, schema = _RESOLVED[memo_key]
+        return spark.read.schema(schema).parquet(f"{root}/versions/{version}")
     version = None if refresh else _newest_version(spark, root)
     if version is None:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -79,7 +83,14 @@ def materialize_once(
         build(f"{root}/versions/{version}")
         pointer = spark.createDataFrame([(version,)], "value string").coalesce(1)
         pointer.write.mode("errorifexists").text(f"{root}/pointers/{version}")
-    return spark.read.parquet(f"{root}/versions/{version}")
+    table = spark.read.parquet(f"{root}/versions/{version}")
+    _RESOLVED[memo_key] = (version, table.schema)
+    return table
+
+
+# Saved tables already resolved by this application: later reads skip the pointer lookup and the
+# schema inference. A refresh replaces the entry; other applications always read the pointers.
+_RESOLVED: dict[tuple[str, str], tuple[str, StructType]] = {}
 
 
 def _newest_version(spark: SparkSession, root: str) -> str | None:
