@@ -22,6 +22,7 @@ BAD_HOUR = GOOD.replace("T09:", "T25:")
 EMPTY_AGENT = GOOD.replace('"Agent/1.0 (test)"', '""')
 SPACED_AGENT = GOOD.replace('"Agent/1.0 (test)"', '"A  b (c; d)"')
 DASH_STATUS = GOOD.replace(" 200 200 ", " 200 - ")
+# Deliberately broken lines, made up for the test.
 BAD = [
     "",
     "   ",

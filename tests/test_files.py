@@ -24,7 +24,7 @@ def test_lines_round_trip_keeps_blank_lines(spark, scratch_dir):
 
 
 def test_quoted_csv_keeps_commas_and_doubled_quotes(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "airports.csv")
+    path = os.path.join(scratch_dir, "airports.csv")  # made-up rows
     _write(path, '1,"Big, Airport","Town ""X""",United States\n2,Small,,Peru\n')
     df = files.read_quoted_csv(spark, path, "id int, name string, city string, country string")
     rows = [tuple(r) for r in df.orderBy("id").collect()]

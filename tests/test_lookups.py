@@ -4,6 +4,7 @@ from quarry.plans import makerspaces as M
 
 
 def _tables(spark):
+    # Postcodes and regions are made up for the test.
     spaces = spark.createDataFrame(
         [
             (1, "AB12 3CD"),
