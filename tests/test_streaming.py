@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import access_log as A
@@ -10,10 +11,10 @@ from quarry.streaming import access_log_stream as St
 from tests.compare import data_dir, normalized
 
 
-def _split_into_files(spark, scratch_dir, parts=4):
-    """Copies the small access log into several files in shuffled arrival order, so late lines
+def _split_into_files(spark, scratch_dir, parts=4, scale="sf0.001"):
+    """Copies a small access log into several files in shuffled arrival order, so late lines
     arrive after later ones."""
-    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "access_log.parquet"))
+    raw = spark.read.parquet(os.path.join(data_dir(scale), "access_log.parquet"))
     folder = os.path.join(scratch_dir, "incoming")
     chunks = raw.randomSplit([1.0] * parts, seed=7)
     for i, chunk in enumerate(reversed(chunks)):
@@ -36,8 +37,9 @@ def test_ingest_survives_restart(spark, scratch_dir):
     assert St.quarantined_lines(spark, out).count() == A.bad_access_log_lines(raw).count()
 
 
-def test_minutes_and_sessions_match_batch(spark, scratch_dir):
-    raw, folder = _split_into_files(spark, scratch_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_minutes_and_sessions_match_batch(spark, scratch_dir, scale):
+    raw, folder = _split_into_files(spark, scratch_dir, scale=scale)
     out, ck = os.path.join(scratch_dir, "m_out"), os.path.join(scratch_dir, "m_ck")
     St.hits_per_minute_stream(_stream_source(spark, folder), out, ck)
     St.hits_per_minute_stream(_stream_source(spark, folder), out, ck)
