@@ -58,3 +58,16 @@ def test_upper_case_matches_python_on_the_whole_table(spark, scale):
     for r in rows:
         c = countries[r.airport_id]
         assert r.country_upper == (None if c is None else c.upper())
+
+
+@pytest.mark.parametrize("job", [makerspaces.makerspaces_by_region_startswith, makerspaces.makerspaces_by_region_exact])
+def test_postcode_matching_is_a_hash_join(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_session_hits_are_combined_before_the_first_shuffle(spark):
+    plan = _plan(sessions.session_durations(spark, data_dir("sf0.01")))
+    scan_side = plan.split("FileScan parquet")[0].splitlines()[-6:]
+    assert any("HashAggregate" in line and "partial_" in line for line in scan_side)
