@@ -7,6 +7,7 @@ from quarry.sources.files import (
     read_delimited,
     read_header_csv,
     read_lines,
+    read_log_files,
     read_quoted_csv,
     write_lines,
     write_single_file,
@@ -20,6 +21,7 @@ __all__ = [
     "read_delimited",
     "read_header_csv",
     "read_lines",
+    "read_log_files",
     "read_quoted_csv",
     "read_table",
     "write_lines",

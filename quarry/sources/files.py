@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,6 +21,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log text files as ``(log_file, line_no, line)``, the layout the log jobs read.
+
+    Each file is read whole by one task and split at line ends, which makes ``line_no`` the exact
+    1-based line number within the file (Spark's line reader cannot number lines across splits).
+    A file must stay below Spark's 2 GB limit for one value; hourly log files are far smaller. A
+    final line end adds no empty last line, a CR before a line end is dropped, and an empty file
+    has no lines."""
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    lines = files.select(
+        F.input_file_name().alias("log_file"), F.posexplode(F.split(body, r"\r?\n")).alias("_pos", "line")
+    )
+    return lines.select("log_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Positional comma-separated fields; commas inside double quotes do not split, doubled quotes
     escape a quote. Empty fields read as null."""

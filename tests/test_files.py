@@ -67,3 +67,21 @@ def test_materialize_once_builds_only_when_missing(spark, scratch_dir):
     assert files.materialize_once(spark, out, build).count() == 1
     assert files.materialize_once(spark, out, build).count() == 1
     assert len(calls) == 1
+
+
+def test_log_files_are_numbered_per_file(spark, scratch_dir):
+    from quarry.plans.access_log import parse_access_log
+
+    folder = os.path.join(scratch_dir, "logs")
+    os.makedirs(folder)
+    # made-up log lines
+    good = (
+        '2024-01-01T09:00:00.250000Z shop 192.0.2.1:40000 10.0.0.1:80 0.1 0.2 0.3 200 200 0 512 '
+        '"GET https://example.com:443/a HTTP/1.1" "Agent/1.0" - -'
+    )
+    _write(os.path.join(folder, "00.log"), f"{good}\n\n{good}\r\n")
+    _write(os.path.join(folder, "01.log"), "\n")
+    _write(os.path.join(folder, "02.log"), "")
+    rows = sorted((os.path.basename(r.log_file), r.line_no, r.line) for r in files.read_log_files(spark, folder).collect())
+    assert rows == [("00.log", 1, good), ("00.log", 2, ""), ("00.log", 3, good), ("01.log", 1, "")]
+    assert parse_access_log(files.read_log_files(spark, folder)).count() == 2
