@@ -70,3 +70,27 @@ def test_random_hits_match_brute_force(spark):
     assert gap_sums(got) == gap_sums(per_hit)
     got_totals = {r.session_id: r.total_session_time for r in S.session_durations_of(S.session_table_of(S.session_buckets_of(df))).collect()}
     assert got_totals == totals
+
+
+def test_one_busy_client_matches_python(spark):
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 3, 2)
+    t, rows = base, []
+    for n in range(20000):
+        step = rnd.choice([0, 0, 0.2, 1, 3, 30, 120]) if rnd.random() < 0.995 else rnd.choice([1800, 1799, 5000])
+        t = t + dt.timedelta(seconds=step)
+        rows.append(("f", n + 1, "100.64.0.1", t, "/"))
+    df = spark.createDataFrame(rows, "log_file string, line_no bigint, client_ip string, ts timestamp, url string")
+
+    secs = [math.floor((r[3] - dt.datetime(1970, 1, 1)).total_seconds()) for r in rows]
+    session, sessions = 0, defaultdict(list)
+    for i, s in enumerate(secs):
+        if i and s - secs[i - 1] >= GAP:
+            session += 1
+        sessions[f"100.64.0.1_{session}"].append(None if i == 0 else s - secs[i - 1])
+    want = {sid: (None if all(g is None for g in gs) else sum(g for g in gs if g is not None)) for sid, gs in sessions.items()}
+
+    got = {r.session_id: r.total_session_time for r in S.session_durations_of(S.session_table_of(S.session_buckets_of(df))).collect()}
+    assert got == want
+    per_hit = sessionize(df, tiebreak=("log_file", "line_no")).groupBy("session_id").agg({"gap_seconds": "sum"}).collect()
+    assert {r[0]: r[1] for r in per_hit} == want
