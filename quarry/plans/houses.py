@@ -42,6 +42,19 @@ def relisted_homes_of(houses: DataFrame) -> DataFrame:
     return g.where(F.col("rows") >= 2)
 
 
+def stale_unit_prices_of(houses: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Listings whose stored price per square foot is off from price / size by more than
+    ``tolerance`` (a cent by default): stale figures left behind by a price change. Rows lacking
+    price, size or the stored figure, or with a zero size, cannot be checked and are left out."""
+    checkable = houses.where(
+        F.col("price").isNotNull() & F.col("price_sq_ft").isNotNull() & F.col("size").isNotNull() & (F.col("size") != 0)
+    )
+    recomputed = F.col("price") / F.col("size")
+    return checkable.select(
+        "mls", "location", "price", "size", "price_sq_ft", recomputed.alias("recomputed_price_sq_ft")
+    ).where(F.abs(F.col("recomputed_price_sq_ft") - F.col("price_sq_ft")) > F.lit(tolerance))
+
+
 def _houses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "houses")
 
@@ -66,6 +79,10 @@ def relisted_homes(spark: SparkSession, base_dir: str) -> DataFrame:
     return relisted_homes_of(_houses(spark, base_dir))
 
 
+def stale_unit_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stale_unit_prices_of(_houses(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 AVG_PRICE_BY_BEDROOMS_SQL = "SELECT bedrooms, avg(price) AS avg_price FROM houses GROUP BY bedrooms ORDER BY bedrooms NULLS FIRST"
 AVG_UNIT_PRICE_BY_LOCATION_SQL = """
@@ -86,3 +103,9 @@ RELISTED_HOMES_SQL = """
 SELECT mls, count(*) AS rows, count(DISTINCT price) AS distinct_prices, min(price) AS min_price, max(price) AS max_price
 FROM houses GROUP BY mls HAVING count(*) >= 2
 """
+STALE_UNIT_PRICES_SQL = """
+SELECT mls, location, price, size, price_sq_ft, price / size AS recomputed_price_sq_ft
+FROM houses
+WHERE price IS NOT NULL AND price_sq_ft IS NOT NULL AND size IS NOT NULL AND size <> 0
+  AND abs(price / size - price_sq_ft) > 0.01
+"""

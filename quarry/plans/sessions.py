@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.time import epoch_second
+from quarry.functions.time import epoch_second, utc_date
 from quarry.operators.relational import top_k
 from quarry.operators.windows import session_bucket, session_buckets, sessionize
 from quarry.plans.access_log import ACCESS_LOG_INGEST_SQL, access_log_hits, access_log_ingest
@@ -106,8 +106,19 @@ def sessions_per_client_of(sessions: DataFrame) -> DataFrame:
     )
 
 
+def daily_sessions_of(sessions: DataFrame) -> DataFrame:
+    """Per UTC day on which sessions start: sessions, distinct clients, mean hits per session and
+    mean span in seconds - the engagement trend over the log's days."""
+    return sessions.groupBy(utc_date("first_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("client_ip").alias("clients"),
+        F.avg("hits").alias("avg_hits"),
+        F.avg(epoch_second("last_ts") - epoch_second("first_ts")).alias("avg_span_seconds"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
-# Jobs over the tables under base_dir: the hits are parsed inline from the raw access log.
+# Jobs over the tables under base_dir.
 
 
 def _sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,6 +156,10 @@ def sessions_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions_per_client_of(_sessions(spark, base_dir))
 
 
+def daily_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_sessions_of(_sessions(spark, base_dir))
+
+
 def weblog_session_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end job: reuse the saved parsed log (ingesting and saving it, quarantine included, when
     missing), sessionize, write the URLs-per-session table and the ten most engaged sessions, and
@@ -207,3 +222,8 @@ SELECT (SELECT avg_session_time FROM ({AVERAGE_SESSION_TIME_SQL})) AS avg_sessio
        (SELECT count(*) FROM ({SESSION_DURATIONS_SQL})) AS all_sessions,
        (SELECT count(*) FROM ({SESSIONIZE_HITS_SQL})) AS hits
 """
+DAILY_SESSIONS_SQL = f"""
+SELECT CAST(first_ts AS DATE) AS day, count(*) AS sessions, count(DISTINCT client_ip) AS clients,
+       avg(hits) AS avg_hits, avg(span_seconds) AS avg_span_seconds
+FROM ({SESSION_SPANS_SQL}) GROUP BY 1
+"""
