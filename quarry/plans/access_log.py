@@ -139,18 +139,25 @@ def access_log_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 # Saved parsed table: built once, reused on restart.
 
 
-def write_parsed_access_log(raw: DataFrame, path: str) -> None:
-    """One pass over the raw lines writes both outputs: ``layout=valid`` holds the typed rows sorted by
-    client_ip then ts, ``layout=invalid`` the quarantined lines. The global sort is a range shuffle,
-    so a very busy client is split by time over several tasks rather than landing in one."""
+def parse_with_layout(raw: DataFrame) -> DataFrame:
+    """Every line of ``raw`` in one pass: ``layout`` is ``valid`` or ``invalid``; valid lines carry
+    the typed fields and a null ``line``, invalid lines null fields and their raw ``line``.
+
+    The parse runs on every line (it never fails) and its fields are then nulled for invalid lines;
+    the line is still split only once per row."""
     ok = layout_ok(F.col("line"))
     tagged = raw.select("log_file", "line_no", "line", F.when(ok, "valid").otherwise("invalid").alias("layout"))
-    # Every line goes through the parse (it never fails); typed fields of invalid lines are nulled
-    # and their raw text kept, while valid lines drop the raw text.
     parsed = parse_fields(tagged.withColumn("_raw", F.col("line")), line="line")
     valid = F.col("layout") == "valid"
     typed = [F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS if c not in ("log_file", "line_no")]
-    out = parsed.select("layout", "log_file", "line_no", *typed, F.when(~valid, F.col("_raw")).alias("line"))
+    return parsed.select("layout", "log_file", "line_no", *typed, F.when(~valid, F.col("_raw")).alias("line"))
+
+
+def write_parsed_access_log(raw: DataFrame, path: str) -> None:
+    """One pass over the raw lines writes both outputs: ``layout=valid`` holds the typed rows sorted by
+    client_ip then ts, ``layout=invalid`` the quarantined lines. The global sort is a range shuffle,
+    so a very busy client is split by time over several tasks rather than landing in one."""
+    out = parse_with_layout(raw)
     out.orderBy("layout", "client_ip", "ts", "log_file", "line_no").write.mode("errorifexists").partitionBy(
         "layout"
     ).parquet(path)
@@ -159,7 +166,7 @@ def write_parsed_access_log(raw: DataFrame, path: str) -> None:
 def _parser_fingerprint() -> str:
     """Short digest of the code that shapes the saved table, so a changed parser never reuses a
     table written by an earlier one."""
-    source = "".join(inspect.getsource(f) for f in (layout_ok, parse_fields, write_parsed_access_log))
+    source = "".join(inspect.getsource(f) for f in (layout_ok, parse_fields, parse_with_layout, write_parsed_access_log))
     return hashlib.sha1((source + ACCESS_LOG_LAYOUT).encode()).hexdigest()[:10]
 
 

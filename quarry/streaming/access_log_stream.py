@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.time import truncate_to
 from quarry.operators.windows import number_bucket_sessions, session_bucket
-from quarry.plans.access_log import ACCESS_LOG_LAYOUT, bad_access_log_lines, parse_access_log, parse_fields
+from quarry.plans.access_log import ACCESS_LOG_LAYOUT, parse_access_log, parse_fields, parse_with_layout
 from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of
 from quarry.session import saved_path
 from quarry.sources.tables import table_path
@@ -66,20 +66,9 @@ def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery | None:
 
 
 def ingest_stream(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
-    """Parse and validate every arriving line; append typed rows (``layout=valid``) and quarantined
-    lines (``layout=invalid``) to the Parquet table at ``output``."""
-    valid = parse_access_log(raw).select(*INGEST_COLUMNS, F.lit(None).cast("string").alias("line"))
-    invalid = bad_access_log_lines(raw).select(
-        "log_file",
-        "line_no",
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("string").alias("client_ip"),
-        F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("int").alias("balancer_status"),
-        F.lit(None).cast("bigint").alias("sent_bytes"),
-        "line",
-    )
-    both = valid.withColumn("layout", F.lit("valid")).unionByName(invalid.withColumn("layout", F.lit("invalid")))
+    """Parse and validate every arriving line in one pass; append typed rows (``layout=valid``) and
+    quarantined lines (``layout=invalid``) to the Parquet table at ``output``."""
+    both = parse_with_layout(raw).select("layout", *INGEST_COLUMNS, "line")
     writer = both.writeStream.format("parquet").option("path", output).partitionBy("layout").outputMode("append")
     return _start(writer, checkpoint, every)
 
@@ -161,7 +150,7 @@ def _locations(spark: SparkSession, base_dir: str, name: str, job) -> tuple[str,
     digest of the job's code, so a changed query never resumes from a checkpoint whose state or
     output layout it cannot read."""
     source = table_path(base_dir, "access_log")
-    code = inspect.getsource(job) + inspect.getsource(parse_fields) + ACCESS_LOG_LAYOUT
+    code = inspect.getsource(job) + inspect.getsource(parse_fields) + inspect.getsource(parse_with_layout) + ACCESS_LOG_LAYOUT
     digest = hashlib.sha1(code.encode()).hexdigest()[:10]
     root = saved_path(spark, "streams", f"{name}-{digest}", source)
     return source, f"{root}/output", f"{root}/checkpoint"
