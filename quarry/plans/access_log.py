@@ -308,24 +308,24 @@ def access_log_summary_of(saved: DataFrame, raw: DataFrame) -> DataFrame:
     """One-row quality summary from the saved parsed table (``layout`` valid/invalid, typed columns)
     and the raw lines.
 
-    Counters come from a columnar scan of the saved table; only the distinct-line count needs the raw
-    text, and it is exact from the repeated lines (distinct = lines - surplus copies), which are found
-    by hash first. The three one-row aggregates are stacked and folded into one row, instead of one
-    aggregate with two distinct counts, which Spark would plan by multiplying every row before the
-    shuffle."""
+    Counters and distinct clients come from one columnar scan of the saved table (a single distinct
+    count plans as a two-level aggregation). Only the distinct-line count needs the raw text, and it
+    is exact from the repeated lines (distinct = lines - surplus copies), which are found by hash
+    first. The two one-row aggregates are stacked and folded into one row, instead of one aggregate
+    with two distinct counts, which Spark would plan by multiplying every row before the shuffle."""
     v = F.col("layout") == "valid"
     counters = saved.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(v).alias("valid_lines"),
         F.count_if(~v).alias("invalid_lines"),
         F.count_if(v & F.col("ts").isNull()).alias("null_ts_lines"),
+        F.count_distinct(F.when(v, F.col("client_ip"))).alias("clients"),
         F.min(F.when(v, F.col("ts"))).alias("min_ts"),
         F.max(F.when(v, F.col("ts"))).alias("max_ts"),
         F.sum(F.when(v, F.col("sent_bytes"))).cast("bigint").alias("sent_bytes"),
     )
-    clients = saved.where(v).agg(F.count_distinct("client_ip").alias("clients"))
     surplus = repeated_log_lines_of(raw).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("surplus"))
-    stacked = counters.unionByName(clients, allowMissingColumns=True).unionByName(surplus, allowMissingColumns=True)
+    stacked = counters.unionByName(surplus, allowMissingColumns=True)
     row = stacked.agg(
         *[F.max(c).alias(c) for c in ("lines", "valid_lines", "invalid_lines", "null_ts_lines", "clients", "min_ts", "max_ts", "sent_bytes")],
         F.coalesce(F.max("surplus"), F.lit(0)).alias("surplus"),
