@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.time import truncate_to
 from quarry.operators.windows import number_bucket_sessions, session_bucket
 from quarry.plans.access_log import ACCESS_LOG_LAYOUT, parse_access_log, parse_fields, parse_with_layout
 from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of
@@ -36,6 +35,8 @@ from quarry.session import saved_path
 from quarry.sources.tables import table_path
 
 RAW_SCHEMA = "log_file string, line_no bigint, line string"
+# Width of the time buckets sessions are assembled from (capped at the session gap).
+SESSION_BUCKET_SECONDS = 300
 INGEST_COLUMNS = ["log_file", "line_no", "ts", "client_ip", "url", "balancer_status", "sent_bytes"]
 
 
@@ -86,10 +87,26 @@ def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
 # Hits per minute
 
 
-def hits_per_minute_stream(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
-    """Per (minute, client) running hit counts; every micro-batch appends the counts it changed."""
+def _timed_hits(raw: DataFrame, lateness: str | None) -> DataFrame:
+    """Parsed hits with a timestamp. With ``lateness`` (such as ``"4 hours"``) a watermark bounds the
+    state: minutes and buckets older than the newest time seen minus the bound are evicted, and a
+    line arriving later than that no longer adds to what was already counted for its minute or
+    bucket. Without it nothing is ever dropped and state grows with the keys."""
     hits = parse_access_log(raw).where(F.col("ts").isNotNull())
-    counts = hits.groupBy(truncate_to("ts", 60).alias("minute"), "client_ip").agg(F.count(F.lit(1)).alias("hits"))
+    return hits.withWatermark("ts", lateness) if lateness else hits
+
+
+def hits_per_minute_stream(
+    raw: DataFrame, output: str, checkpoint: str, every: str | None = None, lateness: str | None = None
+) -> StreamingQuery | None:
+    """Per (minute, client) running hit counts; every micro-batch appends the counts it changed."""
+    hits = _timed_hits(raw, lateness)
+    # grouping by a window over the event time is what lets a watermark evict state and drop late rows
+    counts = (
+        hits.groupBy(F.window("ts", "1 minute").alias("_w"), "client_ip")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .select(F.col("_w.start").alias("minute"), "client_ip", "hits")
+    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
@@ -112,14 +129,22 @@ def minute_figures(spark: SparkSession, output: str) -> DataFrame:
 
 
 def session_buckets_stream(
-    raw: DataFrame, output: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS, every: str | None = None
+    raw: DataFrame,
+    output: str,
+    checkpoint: str,
+    gap: int = SESSION_GAP_SECONDS,
+    every: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery | None:
     """Per (client, time bucket) first/last timestamp and hit count in the state store; every
     micro-batch appends the buckets it changed. A bucket is narrower than the session gap, so it
     always lies in one session, and sessions are assembled from these rows when read."""
-    hits = parse_access_log(raw).where(F.col("ts").isNotNull())
-    buckets = hits.groupBy("client_ip", session_bucket("ts", gap).alias("_bucket")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits")
+    hits = _timed_hits(raw, lateness)
+    width = min(SESSION_BUCKET_SECONDS, gap)
+    buckets = (
+        hits.groupBy("client_ip", F.window("ts", f"{width} seconds").alias("_w"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits"))
+        .select("client_ip", session_bucket("_w.start", gap, width).alias("_bucket"), "first_ts", "last_ts", "hits")
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:

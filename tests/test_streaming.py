@@ -87,3 +87,29 @@ def test_continuous_trigger_returns_a_running_query(spark, scratch_dir):
     finally:
         query.stop()
     assert St.ingested_rows(spark, out).count() == A.parse_access_log(raw).count()
+
+
+def test_lateness_bound_stops_late_lines_adding_to_evicted_minutes(spark, scratch_dir):
+    def line(ts, client):
+        # made-up log line
+        return (
+            f"{ts} shop {client}:1 10.0.0.1:80 0.1 0.2 0.3 200 200 0 1 "
+            '"GET https://example.com:443/ HTTP/1.1" "Agent" - -'
+        )
+
+    folder = os.path.join(scratch_dir, "late")
+    batches = [
+        [("a.log", 1, line("2024-01-01T09:00:00.000000Z", "192.0.2.1")), ("a.log", 2, line("2024-01-01T10:05:00.000000Z", "192.0.2.2"))],
+        [("b.log", 1, line("2024-01-01T10:30:00.000000Z", "192.0.2.3"))],
+        [("c.log", 1, line("2024-01-01T09:00:30.000000Z", "192.0.2.1"))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, St.RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+
+    def nine_oclock_hits(lateness):
+        out, ck = os.path.join(scratch_dir, f"m_{lateness}"), os.path.join(scratch_dir, f"ck_{lateness}")
+        St.hits_per_minute_stream(_stream_source(spark, folder), out, ck, lateness=lateness)
+        return {(r.minute.hour, r.minute.minute): r.hits for r in St.minute_figures(spark, out).collect()}[(9, 0)]
+
+    assert nine_oclock_hits(None) == 2
+    assert nine_oclock_hits("30 minutes") == 1
