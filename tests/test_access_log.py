@@ -151,3 +151,16 @@ def test_hours_and_days_are_utc_whatever_the_session_zone(spark):
     assert hour == dt.datetime(2024, 1, 1, 23)
     assert day == dt.date(2024, 1, 1)
     assert delay.delay_hours == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_and_quarantine_cover_every_row_once(spark, scale):
+    from tests.compare import data_dir
+
+    base = data_dir(scale)
+    raw = spark.read.parquet(os.path.join(base, "access_log.parquet")).select("log_file", "line_no")
+    kept = A.access_log_ingest(spark, base).select("log_file", "line_no")
+    bad = A.access_log_bad_lines(spark, base).select("log_file", "line_no")
+    both = kept.unionByName(bad)
+    assert both.count() == raw.count()
+    assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
