@@ -279,6 +279,23 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", name: str = "repeats
     return judged.select(*docs.columns, name)
 
 
+def without_repeats(docs: DataFrame, text_col: str = "text", size_col: str = "n_chars") -> DataFrame:
+    """``docs`` with repeated strings cut out of their texts, and ``size_col``, if there is one, brought up to date.
+    A character that a cut leaves in part goes too. Texts without repeats, null ones included, stay."""
+
+    @F.arrow_udf("string")
+    def decoded(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], "string")
+
+    cut = remove_repeats(docs, text_col, "_repeats")
+    changed = F.col("_repeats.n_removed") > 0
+    cut = cut.withColumn(text_col, F.when(changed, decoded("_repeats.kept")).otherwise(F.col(text_col)))
+    if size_col in docs.columns:
+        kind = docs.schema[size_col].dataType
+        cut = cut.withColumn(size_col, F.when(changed, F.length(text_col)).otherwise(F.col(size_col)).cast(kind))
+    return cut.select(*docs.columns)
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the removal of repeated strings does to each document of the ``documents`` table."""
     cut = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
