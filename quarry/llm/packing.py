@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.graph import durable
 from quarry.llm.tokens import read_file, slices, vocabulary
 from quarry.operators.relational import number_rows
 from quarry.sources.tables import read_table
@@ -113,7 +114,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, unit: int = UNIT) -
     The column ``length`` holds 1 to ``capacity`` tokens; every row gets one place, repeated rows too.
     The driver holds one count for each of the ``capacity / unit`` length classes."""
     columns = pieces.columns
-    items = number_rows(pieces.withColumn("_size", F.ceil(F.col("length") / unit)), [F.col("_size")], "_place")
+    # saved first: finding the ranges of the sort reads the pieces once more
+    items = number_rows(durable(pieces).withColumn("_size", F.ceil(F.col("length") / unit)), [F.col("_size")], "_place")
     histogram = sorted(items.groupBy("_size").count().collect())
     sizes, demand = (np.array([r[i] for r in histogram], np.int64) for i in (0, 1))
     first, sequence, each = places(cutting_plan(sizes, demand, capacity // unit))

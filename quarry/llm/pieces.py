@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import WordTable, cut_at_spaces, read_file, slices
+from quarry.llm.tokens import WordTable, cut_at_spaces, one_by_one, read_file, slices
 from quarry.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -34,7 +34,7 @@ def piece_model(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, W
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     crossing = any(MARKER in model.id_to_piece(i).lstrip(MARKER) for i in range(model.vocab_size()))
     if crossing or model.normalize(" ﬁ  a ") != f"{MARKER}{MARKER}ﬁ{MARKER}{MARKER}a{MARKER}":
-        return model, WordTable(lambda texts: pc.split_pattern(texts, b"\xff"), model.encode)
+        return model, WordTable(lambda texts: pc.split_pattern(texts, b"\xff"), partial(one_by_one, model.encode))
 
     def cut(texts: pa.Array) -> pa.Array:
         """The model puts a space before each text that isn't empty; a marker in a text is a space to it."""
@@ -44,7 +44,7 @@ def piece_model(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, W
 
     # The model adds the first space of a word itself, except that it leaves an empty text alone.
     marker = [model.piece_to_id(MARKER)]
-    return model, WordTable(cut, lambda word: marker if word == " " else model.encode(word[1:]))
+    return model, WordTable(cut, partial(one_by_one, lambda word: marker if word == " " else model.encode(word[1:])))
 
 
 def encode_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

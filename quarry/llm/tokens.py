@@ -22,9 +22,10 @@ import regex
 import tiktoken
 from pyarrow import fs
 
-KEPT_WORDS = 750_000  # a worker's table starts afresh beyond this; ids do not depend on it
-BATCH_BYTES = 8 << 20
+KEPT_WORDS = 100_000  # words a worker remembers, the first it meets; ids do not depend on it
+BATCH_BYTES = 4 << 20
 CUT = b"\xff"  # marks where words are cut; no UTF-8 text holds this byte
+END = b"\n"  # stands for a word end inside the encoder; no part of a word holds white space
 
 # Split pattern of byte-level vocabularies, and that of lower-cased vocabularies with word ends.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +33,7 @@ WORD_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 WORD_END = "</w>"
 
 SPACE_LED = re.compile(rb" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
+PLAIN_WORD = re.compile(rb" [^ \t-\r](?:[^ ]*[^ \t-\r])?")
 OTHER_SPACE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
 
@@ -43,12 +45,14 @@ def read_file(path: str) -> bytes:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text; a longer text is a batch of its own."""
+    """The same rows in batches of about ``BATCH_BYTES`` of text; a longer text is a batch of its own. In the
+    end the worker, which stays for later tasks, gives its free memory back."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+    pa.default_memory_pool().release_unused()
 
 
 def cut_at_spaces(texts: pa.Array, words: Callable[[bytes], list[bytes]], odd: str) -> pa.Array:
@@ -63,26 +67,31 @@ def cut_at_spaces(texts: pa.Array, words: Callable[[bytes], list[bytes]], odd: s
 
 
 class WordTable:
-    """Ids of distinct words, gathered for whole texts."""
+    """Ids of distinct words, gathered for whole texts.
 
-    def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[str], list[int]]) -> None:
+    ``encode`` takes a list of words and gives all their ids in one array, and each word's number of ids."""
+
+    def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.cut, self.encode = cut, encode
         self.known: dict[bytes, bytes] = {b"": b""}
 
-    def words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, list[bytes]]:
+    def words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[bytes]]:
         """For UTF-8 binary texts: where each text's words begin, the number of each word, and the
         ids of each numbered word as little-endian unsigned 32-bit integers."""
         lists = self.cut(pc.fill_null(texts, b""))
         coded = lists.flatten().dictionary_encode()
         distinct = coded.dictionary.cast("binary").to_pylist()
-        if len(self.known) > KEPT_WORDS:
-            self.known = {b"": b""}
-        known = self.known
-        for word in distinct:
-            if word not in known:
-                known[word] = np.array(self.encode(word.decode("utf-8", "replace")), "<u4").tobytes()
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            ids, counts = self.encode([distinct[i] for i in new])
+            data, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
+            for i, start, end in zip(new, [0, *ends], ends):
+                found[i] = data[start:end]
+            room = max(0, KEPT_WORDS - len(self.known))
+            self.known.update((distinct[i], found[i]) for i in new[:room])
         starts = lists.offsets.to_numpy()
-        return starts - starts[0], coded.indices, [known[w] for w in distinct]
+        return starts - starts[0], coded.indices, found
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin (and the last end)."""
@@ -94,6 +103,23 @@ class WordTable:
         return found.flatten().to_numpy(), (offsets - offsets[0])[starts].astype(np.int64)
 
 
+def one_by_one(encode: Callable[[str], list[int]], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encode(w.decode("utf-8", "replace")) for w in words]
+    return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids], np.int64)
+
+
+def in_one_text(
+    encode: Callable[[str], list[int]], texts: list[str], marks: np.ndarray, first: bool, parts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encodes ``texts`` as one text. ``marks`` tells which ids begin (``first``) or end a part, and ``parts`` how
+    many of these each text has, by default one."""
+    ids = np.array(encode("".join(texts)), np.uint32)
+    edges = np.flatnonzero(marks[ids])
+    edges = np.r_[edges, len(ids)] if first else np.r_[0, edges + 1]
+    ends = np.arange(len(texts) + 1) if parts is None else np.r_[0, np.cumsum(parts)]
+    return ids, np.diff(edges[ends])
+
+
 @lru_cache(2)
 def vocabulary(content: bytes) -> WordTable:
     """Encoder of a ``tokenizers`` JSON file of byte-pair type, byte-level or with word ends; one per
@@ -105,26 +131,52 @@ def vocabulary(content: bytes) -> WordTable:
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {}
+    ranks, marks = {}, np.zeros(vocabulary_size(content), bool)
     for token, i in model["model"]["vocab"].items():
         if i not in special:
             end = word_ends and token.endswith(WORD_END)
-            ranks[bytes(byte[c] for c in (token.removesuffix(WORD_END) if end else token)) + CUT * end] = i
-    pattern = WORD_LEVEL if word_ends else BYTE_LEVEL
-    encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    if not word_ends:
-        odd = f"[ \\t-\\r] |{OTHER_SPACE}"
-        other = re.compile(re.sub(r"\\x\{(\w+)\}", lambda m: re.escape(chr(int(m[1], 16))), OTHER_SPACE))
-        words = lambda text: [text] if other.search(text.decode("utf-8", "replace")) else SPACE_LED.findall(text)
-        return WordTable(lambda texts: cut_at_spaces(texts, words, odd), encoding.encode_ordinary)
-
-    split = regex.compile(pattern)
-
-    def encode(word: str) -> list[int]:
-        lowered = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        return [i for part in split.findall(lowered) for i in encoding._encode_single_piece(part.encode() + CUT)]
-
-    return WordTable(lambda texts: pc.ascii_split_whitespace(texts.cast("string")), encode)
+            own = bytes(byte[c] for c in (token.removesuffix(WORD_END) if end else token)) + END * end
+            ranks[own] = i
+            marks[i] = end if word_ends else own.startswith(b" ")
+    make = lambda pattern: tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    if word_ends:
+        return WordTable(lambda texts: pc.ascii_split_whitespace(texts.cast("string")), _word_level(make(r"[^\n]*\n"), marks))
+
+    encode = make(BYTE_LEVEL)
+    odd = f"[ \\t-\\r] |{OTHER_SPACE}"
+    other = re.compile(re.sub(r"\\x\{(\w+)\}", lambda m: re.escape(chr(int(m[1], 16))), OTHER_SPACE))
+    words = lambda text: [text] if other.search(text.decode("utf-8", "replace")) else SPACE_LED.findall(text)
+
+    def encode_words(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words with one space, in front, can stand in one text; the first of a text and odd ones can't."""
+        plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in new])
+        together = in_one_text(encode, [w.decode("utf-8", "replace") for w, p in zip(new, plain) if p], marks, True)
+        return interleaved(plain, together, one_by_one(encode, [w for w, p in zip(new, plain) if not p]))
+
+    return WordTable(lambda texts: cut_at_spaces(texts, words, odd), encode_words)
+
+
+def _word_level(encode: Callable[[str], list[int]], marks: np.ndarray) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """Splits words into the parts that merge within themselves, each closed by ``END``."""
+    split = regex.compile(WORD_LEVEL)
+
+    def encode_words(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = unicodedata.normalize("NFC", "\n".join(w.decode("utf-8", "replace") for w in new))
+        lowered = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
+        parts = [split.findall(w) for w in lowered.split("\n")]
+        texts = ["".join(p + "\n" for p in own) for own in parts]
+        return in_one_text(encode, texts, marks, False, np.array([len(own) for own in parts]))
+
+    return encode_words
+
+
+def interleaved(first: np.ndarray, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of all words, from those of the words marked in ``first`` and those of the others."""
+    counts = np.zeros(len(first), np.int64)
+    counts[first], counts[~first] = a[1], b[1]
+    ids, own = np.zeros(counts.sum(), np.uint32), np.repeat(first, counts)
+    ids[own], ids[~own] = a[0], b[0]
+    return ids, counts
 
 
 def vocabulary_size(content: bytes) -> int:
