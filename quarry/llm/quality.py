@@ -69,13 +69,11 @@ class Ftrl:
         self.bias -= 0.02 * error
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, float]:
-    """Weights and bias learned from about ``sample`` of the rows with a label of 0 or 1 (all of them
-    where there are fewer). Without any such row every score is a half. The driver gets the distinct
-    n-grams of the sampled texts."""
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
+    """Weights and bias learned from the rows with a label of 0 or 1, a bounded sample such as
+    ``labelled_documents`` gives. Without any such row every score is a half. The driver gets the
+    distinct n-grams of the texts."""
     rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)")
-    size = rows.count()
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +81,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
             index, x = ([part[i].astype(kind).tobytes() for part in found] for i, kind in ((0, np.uint32), (1, np.float32)))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(index, "binary"), pa.array(x, "binary")], ["label", "i", "x"])
 
-    chosen = rows.sample(min(1.0, sample / max(1, size)), SAMPLE_SEED)
-    table = chosen.mapInArrow(described, "label int, i binary, x binary").toArrow().to_pydict()
+    table = rows.where("label in (0, 1)").mapInArrow(described, "label int, i binary, x binary").toArrow().to_pydict()
     examples = [(np.frombuffer(i, np.uint32), np.frombuffer(x, np.float32), y) for y, i, x in zip(*table.values())]
     model, order = Ftrl(), np.random.default_rng(SAMPLE_SEED)
     for _ in range(EPOCHS):
@@ -107,10 +104,13 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "tex
     return docs.withColumn(name, probability(F.col(text_col).cast("binary")))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality label of the documents that have one; an id labelled more than once counts once."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """Text and quality label of the documents of about ``sample`` labelled ids (all of them where there are
+    fewer). An id that is labelled or occurs more than once counts once. The sampled ids are few enough
+    to be sent to every task, so the texts stay where they are."""
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.sample(min(1.0, sample / max(1, labels.count())), SAMPLE_SEED)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
