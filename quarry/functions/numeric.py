@@ -36,6 +36,11 @@ def plain_double_text(c: str | Column) -> Column:
     x = _col(c)
     shortest = x.cast("string")
     expanded = F.regexp_replace(
-        F.regexp_replace(shortest.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
+        F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
     )
-    return F.when(shortest.contains("E"), expanded).otherwise(shortest)
+    # From 1e19 on all of a double's digits lie before the point: write them out and fill up with zeros.
+    digits = F.regexp_replace(F.regexp_extract(shortest, "^-?([0-9.]+)E", 1), "[.]", "")
+    places = F.regexp_extract(shortest, "E([0-9]+)$", 1).try_cast("int") + 1
+    large = F.concat(F.when(x < 0, "-").otherwise(""), F.rpad(digits, places, "0"), F.lit(".0"))
+    written = F.when(F.abs(x) >= 1e19, large).otherwise(expanded)
+    return F.when(shortest.contains("E"), written).otherwise(shortest)

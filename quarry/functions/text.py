@@ -14,7 +14,7 @@ WORD_PATTERN = r"[\p{L}\p{N}_']+"
 # Maximal runs of characters that are not ASCII whitespace (space, tab, LF, VT, FF, CR); Java's \S.
 NON_WHITESPACE_PATTERN = r"[^ \t\n\u000B\f\r]+"
 # An integer token: optional sign, then ASCII digits only.
-INTEGER_TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,12 +45,15 @@ def tokenize_words(line: str | Column) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(WORD_PATTERN), 0)
 
 
+def integer_texts(line: str | Column) -> Column:
+    """Whitespace tokens that are optional-sign ASCII integers of any length, as written."""
+    return F.filter(tokenize_whitespace(line), lambda t: t.rlike(INTEGER_TOKEN_PATTERN))
+
+
 def integer_tokens(line: str | Column) -> Column:
     """Whitespace tokens that are optional-sign ASCII integers, as exact ``decimal(38,0)`` values in
     written order (wider than 64 bits, so no token overflows before it is summed)."""
-    tokens = tokenize_whitespace(line)
-    ints = F.filter(tokens, lambda t: t.rlike(INTEGER_TOKEN_PATTERN))
-    return F.transform(ints, lambda t: t.cast("decimal(38,0)"))
+    return F.transform(integer_texts(line), lambda t: t.cast("decimal(38,0)"))
 
 
 def non_integer_token_count(line: str | Column) -> Column:

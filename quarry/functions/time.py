@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+UTC_INSTANT = r"^[0-9]{4,6}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z\z"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_timestamp(text: str | Column) -> Column:
-    """ISO-8601 text (``2026-03-02T00:10:27.458018Z``) to a timestamp; null when it does not parse,
-    such as an hour of 24 or more."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 UTC text (``2026-03-02T00:10:27.458018Z``) to a timestamp; null when it does not parse,
+    such as an hour of 24 or more, a missing date or a missing ``Z``."""
+    c = _col(text)
+    return F.when(c.rlike(UTC_INSTANT), c.try_cast("timestamp"))
 
 
 def epoch_second(ts: str | Column) -> Column:

@@ -24,18 +24,18 @@ def array_ordered_difference(values: Column) -> Column:
 
 
 def complete_grid(df: DataFrame, row_key: str, column_key: str, name: str) -> DataFrame:
-    """Row count for every pair of a distinct ``row_key`` value and a distinct ``column_key`` value,
-    0 for pairs that never occur together.
-
-    Planned as one pivot (a partial-aggregated count per row key with one column per distinct
-    ``column_key`` value; Spark collects those values first and refuses more than
-    ``spark.sql.pivotMaxValues``) followed by an unpivot back to long form."""
-    wide = df.groupBy(row_key).pivot(column_key).count()
-    value_cols = [c for c in wide.columns if c != row_key]
-    if not value_cols:
-        return df.sparkSession.createDataFrame([], f"`{column_key}` string, `{row_key}` int, `{name}` bigint")
-    long = wide.unpivot(row_key, [F.col(f"`{c}`") for c in value_cols], column_key, name)
-    return long.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+    """Row count for every pair of a distinct ``row_key`` value and a distinct non-null ``column_key``
+    value, 0 for pairs that never occur together.
+
+    The rows are counted once; the grid is then completed from that small result. The distinct
+    ``column_key`` values are one array, as wide as the grid itself."""
+    counts = df.groupBy(row_key, column_key).agg(F.count(F.lit(1)).alias("_n"))
+    across = counts.agg(F.collect_set(column_key)).scalar()
+    grid = counts.select(F.col(row_key).alias("_r")).distinct().select("_r", F.explode(across).alias("_c"))
+    same = F.col("_r").eqNullSafe(F.col(row_key)) & (F.col("_c") == F.col(column_key))
+    return grid.join(counts, same, "left").select(
+        F.col("_c").alias(column_key), F.col("_r").alias(row_key), F.coalesce("_n", F.lit(0)).alias(name)
+    )
 
 
 def observe_counters(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -9,16 +9,15 @@ decides per report which ones are actually computed.
 
 from __future__ import annotations
 
-import hashlib
-import inspect
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.time import epoch_second, parse_timestamp, truncate_to, utc_date
 from quarry.operators.relational import top_k
 from quarry.session import saved_path
-from quarry.sources.files import materialize_once
+from quarry.sources.files import input_stamp, materialize_once
 from quarry.sources.tables import read_table, table_path
 
 # The 19-field layout: timestamp, balancer, client ip:port, backend ip:port or '-', three decimal
@@ -163,21 +162,20 @@ def write_parsed_access_log(raw: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
-def _parser_fingerprint() -> str:
-    """Short digest of the code that shapes the saved table, so a changed parser never reuses a
-    table written by an earlier one."""
-    source = "".join(inspect.getsource(f) for f in (layout_ok, parse_fields, parse_with_layout, write_parsed_access_log))
-    return hashlib.sha1((source + ACCESS_LOG_LAYOUT).encode()).hexdigest()[:10]
+# Raise this when the saved table's columns or the parser's results change.
+PARSED_TABLE_VERSION = 1
 
 
 def saved_access_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The saved parsed table for ``base_dir``'s access log, built if missing or when ``refresh`` is
-    set (see :func:`write_parsed_access_log`). For a log folder that keeps growing, the stream ingest
+    """The saved parsed table for ``base_dir``'s access log, built if missing, if the log's files have
+    changed since, or when ``refresh`` is set (see :func:`write_parsed_access_log`). For a log folder that keeps growing, the stream ingest
     in :mod:`quarry.streaming.access_log_stream` appends new files instead of rebuilding."""
-    path = saved_path(spark, "tables", f"access_log_parsed-{_parser_fingerprint()}", table_path(base_dir, "access_log"))
-    return materialize_once(
-        spark, path, lambda p: write_parsed_access_log(read_table(spark, base_dir, "access_log"), p), refresh
-    )
+    source = table_path(base_dir, "access_log")
+    raw = read_table(spark, base_dir, "access_log")
+    columns = parse_with_layout(raw).schema
+    schema = StructType([c for c in columns if c.name != "layout"] + [columns["layout"]])
+    path = saved_path(spark, "tables", f"access_log_parsed-{PARSED_TABLE_VERSION}", source, input_stamp(spark, source))
+    return materialize_once(spark, path, lambda folder: write_parsed_access_log(raw, folder), refresh, schema)
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:

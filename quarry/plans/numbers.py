@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import integer_tokens, non_integer_token_count
+from quarry.functions.text import integer_texts, integer_tokens, non_integer_token_count
 from quarry.operators.aggregates import array_ordered_difference, array_product
 from quarry.sources.tables import read_table
 
@@ -24,13 +24,13 @@ def sum_numbers_in_text_of(lines: DataFrame) -> DataFrame:
     )
     return per_line.agg(
         F.sum("_sum").cast("bigint").alias("total"),
-        F.sum("_n").cast("bigint").alias("integers"),
-        F.sum("_bad").cast("bigint").alias("bad_tokens"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("integers"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("bad_tokens"),
     )
 
 
 def numbers_product_of(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", array_product(integer_tokens("line")).alias("product"))
+    return lines.select("line_id", array_product(integer_texts("line")).alias("product"))
 
 
 def numbers_ordered_difference_of(lines: DataFrame) -> DataFrame:

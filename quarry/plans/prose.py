@@ -80,8 +80,8 @@ def text_line_stats_of(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.length(line) == 0).alias("empty_lines"),
         F.count_if((F.length(line) > 0) & line.rlike(r"^[ \t]+$")).alias("blank_lines"),
-        F.sum(F.length(line)).cast("bigint").alias("chars"),
-        F.sum(F.octet_length(line)).cast("bigint").alias("utf8_bytes"),
+        F.coalesce(F.sum(F.length(line)), F.lit(0)).cast("bigint").alias("chars"),
+        F.coalesce(F.sum(F.octet_length(line)), F.lit(0)).cast("bigint").alias("utf8_bytes"),
         F.count_distinct("doc_id").alias("documents"),
     )
 

@@ -23,6 +23,10 @@ def host_of(line: Column) -> Column:
     return F.substring_index(line, "\t", 1)
 
 
+# Epoch seconds of the years 1 to 9999, outside of which a time has no timestamp.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def data_lines(raw: DataFrame) -> DataFrame:
     """Every line except header lines, wherever they occur; invalid lines are kept."""
     return raw.where(F.col("line") != F.lit(SERVER_LOG_HEADER))
@@ -45,7 +49,7 @@ def parse_server_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         g.getItem(0).alias("host"),
         g.getItem(1).alias("logname"),
         time.alias("time"),
-        F.timestamp_seconds(time).alias("ts"),
+        F.when(time.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(time)).alias("ts"),
         g.getItem(3).alias("method"),
         g.getItem(4).alias("url"),
         g.getItem(5).try_cast("int").alias("response"),

@@ -74,14 +74,23 @@ def append_sorted_parquet(df: DataFrame, by: Sequence[str | Column], path: str)
     df.orderBy(*by).write.mode("append").parquet(path)
 
 
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file under ``path`` is added, removed or replaced. Reads names, sizes and times of
+    the files, not their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
+    return files.agg(F.hex(digest).alias("stamp")).first()["stamp"]
+
+
 def materialize_once(
     spark: SparkSession,
     path: str,
     build: Callable[[str], None],
     refresh: bool = False,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """The Parquet table saved at ``path``, built by ``build(folder)`` when there is none yet (or
-    again when ``refresh`` is set, for an input that has grown).
+    again when ``refresh`` is set). With a declared ``schema``, a build without rows is an empty table. Put an :func:`input_stamp` into ``path`` where the input may change.
 
     Layout: ``path/versions/<id>/`` holds each build and ``path/pointers/<stamp>-<id>/`` one line
     naming it, written only after the build succeeded; the newest complete pointer wins. A run that
@@ -89,10 +98,10 @@ def materialize_once(
     abandoned one, and nothing is ever deleted. A pointer that names a version which cannot be read
     raises, because rebuilding would hide the fault."""
     root = path.rstrip("/")
+    reader = spark.read.schema(schema) if schema else spark.read
     memo_key = (spark.sparkContext.applicationId, root)
     if not refresh and memo_key in _RESOLVED:
-        version, schema = _RESOLVED[memo_key]
-        return spark.read.schema(schema).parquet(f"{root}/versions/{version}")
+        return reader.parquet(f"{root}/versions/{_RESOLVED[memo_key]}")
     version = None if refresh else _newest_version(spark, root)
     if version is None:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -100,14 +109,12 @@ def materialize_once(
         build(f"{root}/versions/{version}")
         pointer = spark.createDataFrame([(version,)], "value string").coalesce(1)
         pointer.write.mode("errorifexists").text(f"{root}/pointers/{version}")
-    table = spark.read.parquet(f"{root}/versions/{version}")
-    _RESOLVED[memo_key] = (version, table.schema)
-    return table
+    _RESOLVED[memo_key] = version
+    return reader.parquet(f"{root}/versions/{version}")
 
 
-# Saved tables already resolved by this application: later reads skip the pointer lookup and the
-# schema inference. A refresh replaces the entry; other applications always read the pointers.
-_RESOLVED: dict[tuple[str, str], tuple[str, StructType]] = {}
+# Saved tables already resolved by this application: later reads skip the pointer lookup. A refresh replaces the entry; other applications always read the pointers.
+_RESOLVED: dict[tuple[str, str], str] = {}
 
 
 def _newest_version(spark: SparkSession, root: str) -> str | None:

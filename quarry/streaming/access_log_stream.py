@@ -20,8 +20,6 @@ a processing-time trigger and returns the query handle.
 
 from __future__ import annotations
 
-import hashlib
-import inspect
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.windows import number_bucket_sessions, session_bucket
-from quarry.plans.access_log import ACCESS_LOG_LAYOUT, parse_access_log, parse_fields, parse_with_layout
+from quarry.plans.access_log import parse_access_log, parse_with_layout
 from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of
 from quarry.session import saved_path
 from quarry.sources.tables import table_path
@@ -170,30 +168,30 @@ def session_totals(spark: SparkSession, output: str, gap: int = SESSION_GAP_SECO
 # Jobs over the tables under base_dir.
 
 
-def _locations(spark: SparkSession, base_dir: str, name: str, job) -> tuple[str, str, str]:
-    """Source, output and checkpoint of a stream job. The folder is keyed by the input and by a
-    digest of the job's code, so a changed query never resumes from a checkpoint whose state or
-    output layout it cannot read."""
+# Raise this when a stream's state or output layout changes; the streams then start anew.
+STREAM_VERSION = 1
+
+
+def _locations(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str, str]:
+    """Source, output and checkpoint of a stream job, in a folder of its own for each input and version."""
     source = table_path(base_dir, "access_log")
-    code = inspect.getsource(job) + inspect.getsource(parse_fields) + inspect.getsource(parse_with_layout) + ACCESS_LOG_LAYOUT
-    digest = hashlib.sha1(code.encode()).hexdigest()[:10]
-    root = saved_path(spark, "streams", f"{name}-{digest}", source)
+    root = saved_path(spark, "streams", f"{name}-{STREAM_VERSION}", source)
     return source, f"{root}/output", f"{root}/checkpoint"
 
 
 def stream_access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "access_log_ingest", ingest_stream)
+    source, output, checkpoint = _locations(spark, base_dir, "access_log_ingest")
     ingest_stream(raw_log_stream(spark, source), output, checkpoint)
     return ingested_rows(spark, output)
 
 
 def stream_hits_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "hits_per_minute", hits_per_minute_stream)
+    source, output, checkpoint = _locations(spark, base_dir, "hits_per_minute")
     hits_per_minute_stream(raw_log_stream(spark, source), output, checkpoint)
     return minute_figures(spark, output)
 
 
 def stream_session_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, output, checkpoint = _locations(spark, base_dir, "session_durations", session_buckets_stream)
+    source, output, checkpoint = _locations(spark, base_dir, "session_durations")
     session_buckets_stream(raw_log_stream(spark, source), output, checkpoint)
     return session_totals(spark, output)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import array_ordered_difference, array_product, complete_grid, observe_counters
 from quarry.operators.relational import intersect_distinct, number_rows, sort_by_length, subtract_rows, top_k, union_all
 
-WORDS = "spark hadoop spark hive pig cassandra hadoop".split()
+WORDS = ["kettle", "plum", "kettle", "oar", "fern", "lantern", "plum"]
 
 
 def _words(spark, words):
@@ -13,10 +13,10 @@ def _words(spark, words):
 
 
 def test_union_intersect_subtract(spark):
-    a, b = _words(spark, WORDS), _words(spark, ["car", "hadoop"])
+    a, b = _words(spark, WORDS), _words(spark, ["violin", "plum"])
     assert union_all(a, b).count() == 9
-    assert [r.word for r in intersect_distinct(a, b).collect()] == ["hadoop"]
-    assert sorted(r.word for r in subtract_rows(a, b).collect()) == sorted(["spark", "spark", "hive", "pig", "cassandra"])
+    assert [r.word for r in intersect_distinct(a, b).collect()] == ["plum"]
+    assert sorted(r.word for r in subtract_rows(a, b).collect()) == sorted(["kettle", "kettle", "oar", "fern", "lantern"])
 
 
 def test_subtract_keeps_duplicates_of_survivors_and_matches_null(spark):
@@ -28,7 +28,7 @@ def test_subtract_keeps_duplicates_of_survivors_and_matches_null(spark):
 def test_sort_by_length_is_stable_on_ties_through_tiebreak(spark):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "pos int, word string")
     got = [r.word for r in sort_by_length(df, "word", F.col("pos")).collect()]
-    assert got == ["pig", "hive", "spark", "spark", "hadoop", "hadoop", "cassandra"]
+    assert got == ["oar", "plum", "fern", "plum", "kettle", "kettle", "lantern"]
 
 
 def test_folds(spark):
@@ -109,24 +109,24 @@ def test_count_distinct_and_first_three(spark):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "pos int, word string")
     assert df.count() == 7
     assert df.select("word").distinct().count() == 5
-    assert [r.word for r in top_k(df, [F.col("pos")], 3).collect()] == ["spark", "hadoop", "spark"]
+    assert [r.word for r in top_k(df, [F.col("pos")], 3).collect()] == ["kettle", "plum", "kettle"]
 
 
 def test_counts_by_key(spark):
     from quarry.plans.prose import word_count_of
 
-    lines = spark.createDataFrame([(1, 1, "one two two three three three")], "doc_id bigint, line_no int, line string")
-    assert {r.word: r["count"] for r in word_count_of(lines, "space").collect()} == {"one": 1, "two": 2, "three": 3}
+    lines = spark.createDataFrame([(1, 1, "moss moss reed moss clay reed")], "doc_id bigint, line_no int, line string")
+    assert {r.word: r["count"] for r in word_count_of(lines, "space").collect()} == {"moss": 3, "reed": 2, "clay": 1}
 
 
 def test_four_join_kinds_keep_one_key_column(spark):
     from quarry.plans.countries import country_join_of
 
     survey = spark.createDataFrame(
-        [(1, "Tom", 29.0), (2, "John", None), (3, None, 5.0)], "respondent_id bigint, country string, salary_midpoint double"
+        [(1, "Peru", 41.5), (2, "Chad", None), (3, None, 5.0)], "respondent_id bigint, country string, salary_midpoint double"
     )
-    airports = spark.createDataFrame([(1, "John"), (2, "Mary"), (3, None)], "airport_id bigint, country string")
+    airports = spark.createDataFrame([(1, "Chad"), (2, "Oman"), (3, None)], "airport_id bigint, country string")
     sizes = {how: country_join_of(survey, airports, how).count() for how in ["inner", "left", "right", "full"]}
     assert sizes == {"inner": 1, "left": 2, "right": 2, "full": 3}
     full = sorted(tuple(r) for r in country_join_of(survey, airports, "full").collect())
-    assert full == [("John", 1, None, 1), ("Mary", None, None, 1), ("Tom", 1, 29.0, None)]
+    assert full == [("Chad", 1, None, 1), ("Oman", None, None, 1), ("Peru", 1, 41.5, None)]
