@@ -108,7 +108,8 @@ def write_records(
             row = {"part": part, "path": f"{folder}/{name}", "records": records, "tokens": tokens, "id_bytes": width}
             yield pa.RecordBatch.from_pylist([row])
 
-    ordered = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text")).orderBy(id_col, "_text")
+    ordered = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text"))
+    ordered = ordered.repartitionByRange(id_col).sortWithinPartitions(id_col, "_text")  # texts stay out of the ranges' sample
     return durable(ordered.mapInArrow(write, "part bigint, path string, records bigint, tokens bigint, id_bytes bigint"))
 
 
