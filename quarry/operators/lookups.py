@@ -1,5 +1,5 @@
 """Code-to-value lookups against a dimension table: last-wins maps, exact, shortest-prefix and
-starts-with matching, and a broadcast that is only taken behind a checked size."""
+starts-with matching. Spark broadcasts the dimension when its measured size allows that."""
 
 from __future__ import annotations
 
@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import prefixes, prefixes_before_spaces
 
-# Largest dimension broadcast to every task; beyond it joins fall back to a shuffle.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when the dimension holds at most ``max_rows`` rows, else ``dim`` unchanged so
-    the join shuffles. The check reads at most ``max_rows + 1`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup_table(dim: DataFrame, key: str, value: str, order: str, empty_for_null: bool = True) -> DataFrame:
     """One ``(key, value)`` row per distinct key, the value of the row with the greatest ``order``
@@ -33,7 +22,7 @@ def exact_lookup(
 ) -> DataFrame:
     """Adds ``name``: ``lookup.value`` where ``code`` equals ``lookup.key`` exactly, else ``default``.
     ``lookup`` must hold one row per key (see :func:`lookup_table`)."""
-    dim = sized_broadcast(lookup.select(F.col(key).alias("_key"), F.col(value).alias("_value")))
+    dim = lookup.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
     joined = df.withColumn("_code", code).join(dim, F.col("_code") == F.col("_key"), "left")
     return joined.withColumn(name, F.coalesce(F.col("_value"), F.lit(default))).drop("_code", "_key", "_value")
 
@@ -51,9 +40,9 @@ def shortest_prefix_lookup(
     """Adds ``name``: the value of the shortest prefix of ``code`` that is a key of ``lookup``, or
     ``default`` when none is. ``row_id`` must identify rows of ``df``.
 
-    Each row's prefixes are exploded and equi-joined to the (broadcast) keys, so the work per row is
+    Each row's prefixes are exploded and equi-joined to the keys, so the work per row is
     the length of its code; the best match per row is the minimum (prefix length, value) struct."""
-    dim = sized_broadcast(lookup.select(F.col(key).alias("_key"), F.col(value).alias("_value")))
+    dim = lookup.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
     exploded = df.select(row_id, F.posexplode_outer(prefixes(code)).alias("_pos", "_prefix"))
     matched = exploded.join(dim, F.col("_prefix") == F.col("_key"), "left")
     best = matched.groupBy(row_id).agg(
@@ -71,5 +60,4 @@ def starts_with_matches(df: DataFrame, code: Column, dim: DataFrame, key: str) -
     condition becomes an equi-join on those candidate texts (one per space in the code) instead of a
     nested-loop theta join."""
     candidates = df.withColumn("_candidate", F.explode(prefixes_before_spaces(code)))
-    d = sized_broadcast(dim)
-    return candidates.join(d, F.col("_candidate") == d[key], "inner").drop("_candidate")
+    return candidates.join(dim, F.col("_candidate") == dim[key], "inner").drop("_candidate")

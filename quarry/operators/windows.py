@@ -83,7 +83,7 @@ def sessionize(
     user: str = "client_ip",
     ts: str = "ts",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 300,
+    bucket_seconds: int = 60,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``gap_seconds``, ``session_no`` and ``session_id`` (``<user>_<session_no>``) to every hit,
@@ -91,42 +91,15 @@ def sessionize(
     with equal ``ts`` the first in ``tiebreak`` order carries the gap from the earlier time and the
     rest get 0, and tied hits always share a session. ``(ts, *tiebreak)`` must identify a user's hit.
 
-    Gaps are whole seconds, so every hit but the first of its (user, second) has gap 0, and the first
-    one's gap is its second minus the user's previous second with hits. Everything is therefore
-    derived from a (user, second) summary built by partial aggregation - the earliest hit of each
-    second, and hit counts and first/last times for the bucket summary - whose per-bucket window
-    holds at most one row per second of the bucket. The hits meet that summary in one equi-join on
-    (user, second); no window ever runs over raw hits, so a user, bucket or second holding a large
-    share of all rows is split by the aggregation and by adaptive skew-join handling instead of
-    landing in one task."""
-    order_key = F.struct(F.col(ts), *[F.col(c) for c in tiebreak])
-    sec = epoch_second(ts)
-    per_second = hits.groupBy(user, sec.alias("_sec")).agg(
-        F.min(order_key).alias("_first"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        F.count(F.lit(1)).alias("hits"),
-    )
-    per_second = per_second.withColumn("_bucket", session_bucket("first_ts", gap_seconds, bucket_seconds))
-    buckets = number_bucket_sessions(
-        per_second.groupBy(user, "_bucket").agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("hits").alias("hits")
-        ),
-        user,
-        gap_seconds,
-    ).select(user, "_bucket", "prev_last_sec", "session_no")
-    in_bucket = Window.partitionBy(user, "_bucket").orderBy("_sec")
-    seconds = per_second.withColumn("_prev_sec", F.lag("_sec", 1).over(in_bucket)).join(buckets, [user, "_bucket"])
-    seconds = seconds.select(
-        user,
-        "_sec",
-        "_first",
-        "session_no",
-        (F.col("_sec") - F.coalesce(F.col("_prev_sec"), F.col("prev_last_sec"))).alias("_opening_gap"),
-    )
-    out = hits.withColumn("_sec", sec).join(seconds, [user, "_sec"])
-    gap = F.when(order_key == F.col("_first"), F.col("_opening_gap")).otherwise(F.lit(0))
+    A hit's previous hit lies in its own (user, bucket) or, for the first hit there, in the user's bucket
+    before. Hits are therefore ordered within buckets only and meet the much smaller bucket summary on the
+    same key. ``bucket_seconds`` bounds what one task sorts: the busiest user's hits of that many seconds."""
+    buckets = session_buckets(hits, user, ts, gap_seconds, bucket_seconds).select(user, "_bucket", "prev_last_sec", "session_no")
+    in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts, *tiebreak)
+    placed = hits.withColumn("_bucket", session_bucket(ts, gap_seconds, bucket_seconds)).withColumn("_sec", epoch_second(ts))
+    out = placed.withColumn("_prev_sec", F.lag("_sec").over(in_bucket)).join(buckets, [user, "_bucket"])
+    gap = F.col("_sec") - F.coalesce("_prev_sec", "prev_last_sec")
     out = out.withColumn("gap_seconds", gap.cast("bigint")).withColumn(
         "session_id", F.concat(F.col(user), F.lit("_"), F.col("session_no").cast("string"))
     )
-    return out.drop("_sec", "_first", "_opening_gap")
+    return out.drop("_bucket", "_sec", "_prev_sec", "prev_last_sec")

@@ -286,15 +286,8 @@ def access_log_arrival_delay_of(hits: DataFrame) -> DataFrame:
 
 
 def repeated_log_lines_of(raw: DataFrame) -> DataFrame:
-    """Line texts occurring in two or more rows, with their number of copies.
-
-    Most lines are unique, so grouping by the full text would shuffle the whole log. Lines are first
-    grouped by (64-bit hash, length) - 12 bytes per line cross the network - and only texts whose key
-    repeats are grouped exactly, which also removes any hash collision."""
-    keyed = raw.select("line", F.xxhash64("line").alias("_h"), F.length("line").alias("_n"))
-    candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("_h", "_n")
-    repeated = keyed.join(candidates, ["_h", "_n"], "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    return repeated.where(F.col("copies") >= 2)
+    """Line texts occurring in two or more rows, with their number of copies."""
+    return raw.groupBy("line").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def first_log_lines_of(raw: DataFrame, n: int = 3) -> DataFrame:
@@ -307,10 +300,9 @@ def access_log_summary_of(saved: DataFrame, raw: DataFrame) -> DataFrame:
     and the raw lines.
 
     Counters and distinct clients come from one columnar scan of the saved table (a single distinct
-    count plans as a two-level aggregation). Only the distinct-line count needs the raw text, and it
-    is exact from the repeated lines (distinct = lines - surplus copies), which are found by hash
-    first. The two one-row aggregates are stacked and folded into one row, instead of one aggregate
-    with two distinct counts, which Spark would plan by multiplying every row before the shuffle."""
+    count plans as a two-level aggregation), distinct lines from the raw text. The two one-row aggregates
+    are stacked and folded into one row, instead of one aggregate with two distinct counts, which Spark
+    would plan by multiplying every row before the shuffle."""
     v = F.col("layout") == "valid"
     counters = saved.agg(
         F.count(F.lit(1)).alias("lines"),
@@ -322,18 +314,10 @@ def access_log_summary_of(saved: DataFrame, raw: DataFrame) -> DataFrame:
         F.max(F.when(v, F.col("ts"))).alias("max_ts"),
         F.sum(F.when(v, F.col("sent_bytes"))).cast("bigint").alias("sent_bytes"),
     )
-    surplus = repeated_log_lines_of(raw).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("surplus"))
-    stacked = counters.unionByName(surplus, allowMissingColumns=True)
-    row = stacked.agg(
-        *[F.max(c).alias(c) for c in ("lines", "valid_lines", "invalid_lines", "null_ts_lines", "clients", "min_ts", "max_ts", "sent_bytes")],
-        F.coalesce(F.max("surplus"), F.lit(0)).alias("surplus"),
-    )
-    return row.select(
-        "lines", "valid_lines", "invalid_lines", "null_ts_lines",
-        (F.col("lines") - F.col("surplus")).alias("distinct_lines"),
-        F.coalesce(F.col("clients"), F.lit(0)).alias("clients"),
-        "min_ts", "max_ts", "sent_bytes",
-    )
+    texts = raw.agg(F.count_distinct("line").alias("distinct_lines"))
+    stacked = counters.unionByName(texts, allowMissingColumns=True)
+    names = ["lines", "valid_lines", "invalid_lines", "null_ts_lines", "distinct_lines", "clients", "min_ts", "max_ts", "sent_bytes"]
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
 # ---------------------------------------------------------------------------------------------

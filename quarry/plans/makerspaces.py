@@ -5,8 +5,7 @@
 * starts-with: a left join to every postcode row whose code plus a space starts the postcode.
 
 The first two read a last-row-wins map of postcode to region; the third joins the raw rows, so a
-repeated code multiplies matches. The postcode table is a fixed-size dimension and is broadcast only
-after its size is checked (see :func:`quarry.operators.lookups.sized_broadcast`).
+repeated code multiplies matches.
 """
 
 from __future__ import annotations

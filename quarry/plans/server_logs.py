@@ -60,10 +60,11 @@ def parse_server_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def common_hosts_of(raw: DataFrame) -> DataFrame:
-    lines = data_lines(raw).select("log_day", host_of(F.col("line")).alias("host"))
-    first = lines.where(F.col("log_day") == F.lit(FIRST_DAY)).select("host")
-    second = lines.where(F.col("log_day") == F.lit(SECOND_DAY)).select("host")
-    return first.intersect(second)
+    """Hosts with a line on both days: one aggregation that keeps a flag for each day and host."""
+    days = data_lines(raw).groupBy(host_of(F.col("line")).alias("host")).agg(
+        F.bool_or(F.col("log_day") == F.lit(FIRST_DAY)).alias("first"), F.bool_or(F.col("log_day") == F.lit(SECOND_DAY)).alias("second")
+    )
+    return days.where("first and second").select("host")
 
 
 def hosts_only_first_day_of(raw: DataFrame) -> DataFrame:
