@@ -89,27 +89,45 @@ def test_continuous_trigger_returns_a_running_query(spark, scratch_dir):
     assert St.ingested_rows(spark, out).count() == A.parse_access_log(raw).count()
 
 
-def test_lateness_bound_stops_late_lines_adding_to_evicted_minutes(spark, scratch_dir):
-    def line(ts, client):
-        # made-up log line
-        return (
-            f"{ts} shop {client}:1 10.0.0.1:80 0.1 0.2 0.3 200 200 0 1 "
-            '"GET https://example.com:443/ HTTP/1.1" "Agent" - -'
-        )
-
-    folder = os.path.join(scratch_dir, "late")
+def _line(ts, client):
+    # made-up log line
+    return (
+        f"{ts} shop {client}:1 10.0.0.1:80 0.1 0.2 0.3 200 200 0 1 "
+        '"GET https://example.com:443/ HTTP/1.1" "Agent" - -'
+    )
+
+
+def test_late_lines_count_and_are_listed_apart(spark, scratch_dir):
+    folder, out, ck = (os.path.join(scratch_dir, name) for name in ("late", "l_out", "l_ck"))
     batches = [
-        [("a.log", 1, line("2024-01-01T09:00:00.000000Z", "192.0.2.1")), ("a.log", 2, line("2024-01-01T10:05:00.000000Z", "192.0.2.2"))],
-        [("b.log", 1, line("2024-01-01T10:30:00.000000Z", "192.0.2.3"))],
-        [("c.log", 1, line("2024-01-01T09:00:30.000000Z", "192.0.2.1"))],
+        [("2024/01/01/09.log", 1, _line("2024-01-01T09:00:00.000000Z", "192.0.2.1"))],
+        [("2024/01/01/10.log", 1, _line("2024-01-01T09:00:00.000000Z", "192.0.2.3")), ("no hour", 1, _line("2024-01-01T09:00:59.000000Z", "192.0.2.3"))],
+        [("2024/01/01/11.log", 1, _line("2024-01-01T09:00:30.000000Z", "192.0.2.1")), ("2024/01/01/11.log", 2, "")],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, St.RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+        St.late_hits_stream(_stream_source(spark, folder), out, ck)
+    assert [(r.hits, r.late_hits) for r in St.late_minute_figures(spark, out).collect()] == [(4, 1)]
+    assert [(r.log_file, r.line_no, r.line) for r in St.late_hits(spark, out).collect()] == [batches[2][0]]
+
 
-    def nine_oclock_hits(lateness):
-        out, ck = os.path.join(scratch_dir, f"m_{lateness}"), os.path.join(scratch_dir, f"ck_{lateness}")
-        St.hits_per_minute_stream(_stream_source(spark, folder), out, ck, lateness=lateness)
-        return {(r.minute.hour, r.minute.minute): r.hits for r in St.minute_figures(spark, out).collect()}[(9, 0)]
+def test_interrupted_batch_counts_once(spark, scratch_dir, monkeypatch):
+    """The first run dies after a batch is written and before its progress is recorded."""
+    raw, folder = _split_into_files(spark, scratch_dir, parts=2)
+    out, ck = os.path.join(scratch_dir, "i_out"), os.path.join(scratch_dir, "i_ck")
+
+    def figures_then_stop(hits, figures, checkpoint, every):
+        def append(batch, batch_id):
+            for path, make in figures.items():
+                make(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+            raise RuntimeError("stopped")
 
-    assert nine_oclock_hits(None) == 2
-    assert nine_oclock_hits("30 minutes") == 1
+        return St._start(hits.writeStream.foreachBatch(append), checkpoint, every)
+
+    with monkeypatch.context() as m:
+        m.setattr(St, "_append_figures", figures_then_stop)
+        with pytest.raises(Exception, match="stopped"):
+            St.hits_per_minute_stream(_stream_source(spark, folder), out, ck)
+    St.hits_per_minute_stream(_stream_source(spark, folder), out, ck)
+    total = St.minute_figures(spark, out).agg(F.sum("hits")).first()[0]
+    assert total == A.parse_access_log(raw).where("ts is not null").count()
