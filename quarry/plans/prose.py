@@ -74,6 +74,16 @@ def top_words_per_document_of(lines: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("doc_id", F.col("rank").cast("int"), "word", "count")
 
 
+def document_term_weights_of(lines: DataFrame) -> DataFrame:
+    """Every word of every document with its count there, the number of documents that hold it and
+    ``count * ln(all documents / documents that hold it)``."""
+    counts = tokens_of(lines, "regex", keep=("doc_id",)).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    total = lines.agg(F.count_distinct("doc_id")).scalar()
+    weight = F.col("count") * F.log(total / F.col("documents"))
+    return counts.join(holders, "word").select("doc_id", "word", "count", "documents", weight.alias("weight"))
+
+
 def text_line_stats_of(lines: DataFrame) -> DataFrame:
     line: Column = F.col("line")
     return lines.agg(
@@ -139,6 +149,10 @@ def text_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_line_stats_of(_lines(spark, base_dir))
 
 
+def document_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return document_term_weights_of(_lines(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 _SPACE_TOKENS_SQL = """
 SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
@@ -178,3 +192,8 @@ SELECT count(*) AS lines, count(*) FILTER (WHERE length(line) = 0) AS empty_line
        count(DISTINCT doc_id) AS documents
 FROM text_lines
 """
+DOCUMENT_TERM_WEIGHTS_SQL = f"""
+SELECT doc_id, word, count, count(*) OVER (PARTITION BY word) AS documents,
+       count * ln((SELECT count(DISTINCT doc_id) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM (SELECT doc_id, word, count(*) AS count FROM ({_WORD_TOKENS_SQL}) GROUP BY doc_id, word)
+"""

@@ -117,6 +117,18 @@ def daily_sessions_of(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_durations_span_report_of(sessions: DataFrame) -> DataFrame:
+    """Per client, the mean session total next to the mean conventional span. Sessions without a total
+    count in the span only."""
+    report = sessions.groupBy("client_ip").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(epoch_second("last_ts") - epoch_second("first_ts")).alias("avg_span_seconds"),
+        F.count("total_session_time").alias("timed_sessions"),
+        F.avg("total_session_time").alias("avg_session_time"),
+    )
+    return report.withColumn("difference", F.col("avg_session_time") - F.col("avg_span_seconds"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the tables under base_dir.
 
@@ -160,6 +172,10 @@ def daily_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_sessions_of(_sessions(spark, base_dir))
 
 
+def session_durations_span_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return session_durations_span_report_of(_sessions(spark, base_dir))
+
+
 def weblog_session_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end job: reuse the saved parsed log (ingesting and saving it, quarantine included, when
     missing), sessionize, write the URLs-per-session table and the ten most engaged sessions, and
@@ -227,3 +243,8 @@ SELECT CAST(first_ts AS DATE) AS day, count(*) AS sessions, count(DISTINCT clien
        avg(hits) AS avg_hits, avg(span_seconds) AS avg_span_seconds
 FROM ({SESSION_SPANS_SQL}) GROUP BY 1
 """
+SESSION_DURATIONS_SPAN_REPORT_SQL = f"""
+SELECT client_ip, count(*) AS sessions, avg(span_seconds) AS avg_span_seconds, count(total_session_time) AS timed_sessions,
+       avg(total_session_time) AS avg_session_time, avg(total_session_time) - avg(span_seconds) AS difference
+FROM ({SESSION_SPANS_SQL}) JOIN ({SESSION_DURATIONS_SQL}) USING (session_id, client_ip) GROUP BY client_ip
+"""

@@ -81,6 +81,22 @@ def approx_salary_median_by_country_of(survey: DataFrame, accuracy: int = 10000)
     )
 
 
+def survey_technology_pairs_of(survey: DataFrame) -> DataFrame:
+    """Technologies that responses name together. ``lift`` is how many times more often they do than if
+    the two were named independently of each other."""
+    names = F.array_distinct(F.transform(F.split("tech_do", ";"), lambda name: F.trim(name)))
+    named = survey.select(F.array_sort(F.array_remove(names, "")).alias("names")).where(F.size("names") > 0)
+    single = named.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    later = named.select("names", F.posexplode("names").alias("at", "technology_a"))
+    later = later.select("technology_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("technology_b"))
+    pairs = later.groupBy("technology_a", "technology_b").agg(F.count(F.lit(1)).alias("respondents"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("name").alias(f"technology_{side}"), F.col("n").alias(f"respondents_{side}")), f"technology_{side}")
+    responses = named.agg(F.count(F.lit(1)).cast("double")).scalar()
+    lift = F.col("respondents") * responses / (F.col("respondents_a").cast("double") * F.col("respondents_b"))
+    return pairs.select("technology_a", "technology_b", "respondents", "respondents_a", "respondents_b", lift.alias("lift"))
+
+
 def _survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "survey_responses")
 
@@ -125,6 +141,10 @@ def approx_salary_median_by_country(spark: SparkSession, base_dir: str) -> DataF
     return approx_salary_median_by_country_of(_survey(spark, base_dir))
 
 
+def survey_technology_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey_technology_pairs_of(_survey(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 _RECORDS = "respondent_id, country, occupation, age_midpoint, salary_midpoint"
 SURVEY_TYPED_RECORDS_SQL = "SELECT respondent_id, country, age_midpoint, occupation, salary_midpoint FROM survey_responses"
@@ -154,3 +174,12 @@ SELECT count(*) FILTER (WHERE country = 'Canada') AS canada_rows,
            coalesce(CAST(salary_midpoint AS VARCHAR), ''), coalesce(tech_do, ''))))) AS BIGINT) AS bytes_processed
 FROM survey_responses
 """
+SURVEY_TECHNOLOGY_PAIRS_SQL = """
+WITH t AS (SELECT DISTINCT id, trim(name, ' ') AS name
+           FROM (SELECT row_number() OVER () AS id, unnest(string_split(tech_do, ';')) AS name FROM survey_responses)
+           WHERE trim(name, ' ') <> ''),
+c AS (SELECT name, count(*) AS n FROM t GROUP BY name)
+SELECT a.name AS technology_a, b.name AS technology_b, count(*) AS respondents, any_value(ca.n) AS respondents_a,
+       any_value(cb.n) AS respondents_b, count(*) * (SELECT count(DISTINCT id) FROM t) / (any_value(ca.n) * any_value(cb.n)) AS lift
+FROM t a JOIN t b ON a.id = b.id AND a.name < b.name JOIN c ca ON ca.name = a.name JOIN c cb ON cb.name = b.name GROUP BY 1, 2
+"""
