@@ -3,8 +3,8 @@
 A filter is a direction, and a vector belongs to the filters it points towards. The directions form a
 product code: one random unit vector for each half of the dimensions, so a vector's best filters among
 ``k * k`` are listed from two short score lists. A vector takes every filter that scores within
-``MARGIN`` of its best one; two vectors with a cosine of 0.95 then share a filter but for about one
-pair in a thousand. Vectors that meet in a filter are compared exactly.
+``MARGIN`` of its best one; of pairs with a cosine of just 0.95 about three in a thousand then share no
+filter, and closer pairs nearly always share one. Vectors that meet in a filter are compared exactly.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from quarry.llm.graph import connected_components, durable
 from quarry.sources.tables import read_table
 
 MIN_COSINE = 0.95
-MARGIN = 0.15
-VECTORS_A_FILTER = 16  # sets the number of directions, and with it the mean size of a filter
-CHUNK = 2048  # vectors of one filter that are compared with as many others in one step
+MARGIN = 0.05
+VECTORS_A_FILTER = 512  # sets the number of directions, and with it the mean size of a filter
+CHUNK = 4096  # vectors of one filter that are compared with as many others in one step
 SEED = 5
 
 
@@ -50,12 +50,25 @@ def filters_of(unit: np.ndarray, each: int, margin: float = MARGIN) -> list[np.n
     return found
 
 
+def unit_vectors(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each dimension in a column of vectors, and these vectors in double precision at unit length."""
+    values, sizes = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().to_numpy(zero_copy_only=False)
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        x = values[starts[rows][:, None] + np.arange(size)].astype(np.float64)
+        x /= np.abs(x).max(1, keepdims=True)
+        yield rows, x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _filter_rows(each: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [np.array(v, np.float64) for v in batch.column(1).to_pylist()]
-            found = [filters_of((v / np.linalg.norm(v))[None], each)[0].tolist() for v in vectors]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "filters"])
+            found = [None] * batch.num_rows
+            for rows, unit in unit_vectors(batch.column(1)):
+                for row, filters in zip(rows, filters_of(unit, each)):
+                    found[row] = filters
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], [*batch.schema.names, "filters"])
 
     return rows
 
@@ -81,24 +94,17 @@ def _comparer(min_cosine: float):
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         """Links between two chunks of a filter, or within one. A pair counts in the first filter it
         shares only, so counts of several filters add up."""
-        here, left, right = (k.as_py() for k in key)
+        left, right = (k.as_py() for k in key[1:])
         side = table["chunk"].to_numpy()
         node, weight = table["node"].to_numpy(), table["n"].to_numpy()
-        lists = table["filters"].to_pylist()
-        groups: dict[int, list[int]] = {}
-        vectors = table["vector"].to_pylist()
-        for i, v in enumerate(vectors):
-            groups.setdefault(len(v), []).append(i)
+        lists = table["earlier"].to_pylist()
         counts, links = np.zeros(len(node), np.int64), []
-        for group in groups.values():  # vectors of another dimension are never alike
-            rows = np.array(group)
-            x = np.array([vectors[i] for i in group], np.float64)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            earlier = sorted({f for i in group for f in lists[i] if f < here})
+        for rows, x in unit_vectors(table["vector"].combine_chunks()):  # vectors of another dimension are never alike
+            earlier = sorted({f for i in rows for f in lists[i]})
             column = {f: k for k, f in enumerate(earlier)}
-            member = np.zeros((len(group), len(earlier)), np.float32)
-            for k, i in enumerate(group):
-                member[k, [column[f] for f in lists[i] if f < here]] = 1
+            member = np.zeros((len(rows), len(earlier)), np.float32)
+            for k, i in enumerate(rows):
+                member[k, [column[f] for f in lists[i]]] = 1
             a, b = np.flatnonzero(side[rows] == left), np.flatnonzero(side[rows] == right)
             near = x[a] @ x[b].T >= min_cosine
             if left == right:
@@ -128,29 +134,32 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     The vectors of a large filter are dealt into chunks, and each pair of chunks is compared by itself."""
     if min_cosine < MIN_COSINE:
         raise ValueError(f"min_cosine must be at least {MIN_COSINE}")
-    vector = F.col(vector_col).cast("array<double>")
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    vector = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")
+    kind = "float" if single else "double"
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, vector).alias("vector"))
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))  # 128 bits stand for a vector when classes meet their rows
     classes = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     classes = durable(classes.withColumn("node", F.monotonically_increasing_id()))
-    each = max(16, int(np.ceil(np.sqrt(classes.count() / VECTORS_A_FILTER))))
+    each = max(4, int(np.ceil(np.sqrt(classes.count() / VECTORS_A_FILTER))))
 
-    filtered = classes.select("node", "vector", "n").mapInArrow(_filter_rows(each), "node bigint, vector array<double>, n bigint, filters array<bigint>")
-    filtered = durable(filtered)
+    filtered = classes.select("node", "vector", "n").mapInArrow(_filter_rows(each), f"node bigint, vector array<{kind}>, n bigint, filters array<int>")
     sizes = filtered.select(F.explode("filters").alias("filter")).groupBy("filter").count().where("count > 1")
     chunks = sizes.select("filter", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks"))
     met = filtered.select("*", F.explode("filters").alias("filter")).join(chunks, "filter")
     met = met.withColumn("chunk", F.pmod(F.hash("node"), "chunks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    met = met.select("filter", F.least("chunk", "other").alias("left"), F.greatest("chunk", "other").alias("right"), "chunk", "node", "n", "vector", "filters")
+    met = met.select("filter", F.least("chunk", "other").alias("left"), F.greatest("chunk", "other").alias("right"), "chunk", "node", "n", "vector", F.filter("filters", lambda f: f < F.col("filter")).alias("earlier"))
     found = durable(met.groupBy("filter", "left", "right").applyInArrow(_comparer(min_cosine), "a bigint, b bigint, n bigint"))
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))
     roots = connected_components(found.where("n = 0").select("a", "b"))
     classes = classes.join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = classes.groupBy("root").agg(F.min("first").alias("component"))
-    classes = classes.join(firsts, "root").select("vector", "component", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"))
-    joined = rows.join(classes, "vector", "left").select(
+    classes = classes.join(firsts, "root").select(digest.alias("digest"), "component", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"))
+    rows = rows.select("id", F.when(F.col("vector").isNotNull(), digest).alias("digest"))
+    joined = rows.join(classes, "digest", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
     return joined.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
