@@ -28,11 +28,6 @@ def build_session(app_name: str = "quarry", master: str | None = None, **conf: s
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # streaming state on local disk (RocksDB) rather than in executor memory: the stream jobs
-        # keep state per key without a watermark
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
         # checkpoint files of finished work are removed by Spark once nothing references them
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
