@@ -3,7 +3,7 @@ and relisted homes. Every row counts, exact copies and relistings included."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import complete_grid, count_total_by_key
@@ -55,6 +55,40 @@ def stale_unit_prices_of(houses: DataFrame, tolerance: float = 0.01) -> DataFram
     ).where(F.abs(F.col("recomputed_price_sq_ft") - F.col("price_sq_ft")) > F.lit(tolerance))
 
 
+# Weight, in homes, of the wider group's price level when a group has few homes of its own.
+WIDER_GROUP_WEIGHT = 3
+
+
+def house_price_estimates_of(houses: DataFrame) -> DataFrame:
+    """What every home should cost: its size times the usual price per square foot of the other homes with its
+    location and status, drawn towards that of its location and of all homes where these are few. A home
+    without a size counts as usual for its bedrooms and bathrooms. The home's own price is taken out of every sum;
+    the sums are of whole millionths of a logarithm, so nothing of it remains. Null where no other home has a price."""
+    same = ["bedrooms", "bathrooms"]
+    homes = houses.groupBy("mls").agg(
+        F.avg("price").alias("mean_price"),
+        *[F.coalesce(F.max(c), F.lit(-1)).alias(c) for c in same],
+        *[F.coalesce(F.max(c), F.lit("")).alias(c) for c in ("location", "status")],
+        F.max(F.when(F.col("size") > 0, F.ln("size"))).alias("log_size"),
+    )
+    usual = homes.groupBy(*same).agg(F.avg("log_size").alias("usual_size"))
+    any_size = homes.agg(F.avg("log_size")).scalar()
+    homes = homes.join(usual, same).withColumn("log_size", F.coalesce("log_size", "usual_size", any_size, F.lit(0.0)))
+    priced = (F.col("mean_price") > 0) & (F.col("mean_price") < float("inf"))
+    level = F.when(priced, F.round((F.ln("mean_price") - F.col("log_size")) * 1_000_000).cast("bigint"))
+    homes = homes.withColumn("level", level)
+
+    groups = homes.groupBy("location", "status").agg(F.coalesce(F.sum("level"), F.lit(0)).alias("total"), F.count("level").alias("n"))
+    place = Window.partitionBy("location")
+    places = groups.withColumn("place_total", F.sum("total").over(place)).withColumn("place_n", F.sum("n").over(place))
+    own, one = F.coalesce("level", F.lit(0)), F.when(F.col("level").isNull(), 0).otherwise(1)
+    everywhere = F.try_divide(groups.agg(F.sum("total")).scalar() - own, groups.agg(F.sum("n")).scalar() - one)
+    drawn = lambda total, n, wider: (F.col(total) - own + wider * WIDER_GROUP_WEIGHT) / (F.col(n) - one + WIDER_GROUP_WEIGHT)
+    usual_level = drawn("total", "n", drawn("place_total", "place_n", everywhere))
+    estimate = F.exp(usual_level / 1_000_000 + F.col("log_size"))
+    return homes.join(places, ["location", "status"]).select("mls", "mean_price", estimate.alias("estimated_price"))
+
+
 def _houses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "houses")
 
@@ -79,6 +113,10 @@ def relisted_homes(spark: SparkSession, base_dir: str) -> DataFrame:
     return relisted_homes_of(_houses(spark, base_dir))
 
 
+def house_price_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return house_price_estimates_of(_houses(spark, base_dir))
+
+
 def stale_unit_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return stale_unit_prices_of(_houses(spark, base_dir))
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import sample_with_replacement, top_k
+from quarry.session import saved_path
+from quarry.sources.files import input_stamp, materialize_once, path_below, read_log_files
 from quarry.sources.tables import read_table
 
 # The header line every file starts with (and that recurs inside files).
@@ -32,31 +34,81 @@ def data_lines(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("line") != F.lit(SERVER_LOG_HEADER))
 
 
-def parse_server_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, invalid)``: valid lines split on tabs into exactly 7 fields whose time and response
-    are optional-minus digits, typed; invalid ones keep log_day, log_file, line_no and line."""
-    lines = data_lines(raw)
-    f = F.split(F.col("line"), "\t", -1)
-    ok = (F.size(f) == 7) & f.getItem(2).rlike(SIGNED_DIGITS) & f.getItem(5).rlike(SIGNED_DIGITS)
-    staged = lines.withColumn("_f", f).withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    g = F.col("_f")
-    time = g.getItem(2).try_cast("bigint")
-    raw_bytes = g.getItem(6)
-    valid = staged.where("_ok").select(
+def parse_with_layout(raw: DataFrame) -> DataFrame:
+    """Every data line in one pass: valid lines split on tabs into exactly 7 fields whose time and response
+    are optional-minus digits. They have ``layout`` ``valid``, typed fields and a null ``line``; the others have
+    ``invalid``, null fields and their ``line``."""
+    staged = data_lines(raw).withColumn("_f", F.split(F.col("line"), "\t", -1))
+    g = lambda i: F.get(F.col("_f"), F.lit(i))
+    ok = F.coalesce((F.size("_f") == 7) & g(2).rlike(SIGNED_DIGITS) & g(5).rlike(SIGNED_DIGITS), F.lit(False))
+    time = g(2).try_cast("bigint")
+    fields = {
+        "host": g(0),
+        "logname": g(1),
+        "time": time,
+        "ts": F.when(time.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(time)),
+        "method": g(3),
+        "url": g(4),
+        "response": g(5).try_cast("int"),
+        "bytes": F.when(~g(6).isin("", "-"), g(6).try_cast("bigint")),
+    }
+    return staged.withColumn("_ok", ok).select(
         "log_day",
         "log_file",
         "line_no",
-        g.getItem(0).alias("host"),
-        g.getItem(1).alias("logname"),
-        time.alias("time"),
-        F.when(time.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(time)).alias("ts"),
-        g.getItem(3).alias("method"),
-        g.getItem(4).alias("url"),
-        g.getItem(5).try_cast("int").alias("response"),
-        F.when(~raw_bytes.isin("", "-"), raw_bytes.try_cast("bigint")).alias("bytes"),
+        *[F.when(F.col("_ok"), value).alias(name) for name, value in fields.items()],
+        F.when(~F.col("_ok"), F.col("line")).alias("line"),
+        F.when(F.col("_ok"), "valid").otherwise("invalid").alias("layout"),
+    )
+
+
+def split_by_layout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, invalid)``: typed requests, and the lines set apart with log_day, log_file and line_no."""
+    valid = lines.where(F.col("layout") == "valid").drop("layout", "line")
+    return valid, lines.where(F.col("layout") == "invalid").select("log_day", "log_file", "line_no", "line")
+
+
+def parse_server_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid and invalid lines of ``raw``, see :func:`parse_with_layout`."""
+    return split_by_layout(parse_with_layout(raw))
+
+
+# Raise this when the saved table's columns or the parser's results change.
+PARSED_TABLE_VERSION = 1
+
+
+def load_server_logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Typed requests and invalid lines of the raw files in ``folder``, which holds one folder for each day,
+    named by its date. Both are saved in one pass, and parsed anew when files have changed."""
+    files = read_log_files(spark, folder)
+    below = path_below(F.col("log_file"), folder)
+    day = F.substring_index(below, "/", 1)
+    raw = files.select(day.try_cast("date").alias("log_day"), F.substring(below, F.length(day) + 2, F.length(below)).alias("log_file"), "line_no", "line")
+    lines = parse_with_layout(raw)
+    path = saved_path(spark, "tables", f"server_log_parsed-{PARSED_TABLE_VERSION}", folder, input_stamp(spark, folder))
+    save = lambda target: lines.write.partitionBy("layout").parquet(target)
+    return split_by_layout(materialize_once(spark, path, save, schema=lines.schema))
+
+
+def page_changes_of(requests: DataFrame, first_day: dt.date = FIRST_DAY, second_day: dt.date = SECOND_DAY) -> DataFrame:
+    """Requests and distinct hosts of every page on two days. Requests are counted per page and host first, so
+    a busy page or host is small before it reaches one task."""
+    on = lambda day: F.col("log_day") == F.lit(day)
+    hosts = requests.where(on(first_day) | on(second_day)).groupBy("url", "host").agg(
+        F.count_if(on(first_day)).alias("first"), F.count_if(on(second_day)).alias("second")
+    )
+    pages = hosts.groupBy("url").agg(
+        F.sum("first").alias("first_requests"),
+        F.sum("second").alias("second_requests"),
+        F.count_if(F.col("first") > 0).alias("first_hosts"),
+        F.count_if(F.col("second") > 0).alias("second_hosts"),
     )
-    invalid = staged.where(~F.col("_ok")).select("log_day", "log_file", "line_no", "line")
-    return valid, invalid
+    return pages.withColumn("change", F.col("second_requests") - F.col("first_requests"))
+
+
+def server_page_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the traffic of each page changed between two days of raw log files, see :func:`load_server_logs`."""
+    return page_changes_of(load_server_logs(spark, folder)[0])
 
 
 def common_hosts_of(raw: DataFrame) -> DataFrame:

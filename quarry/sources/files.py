@@ -6,12 +6,14 @@ over the data and guesses differently from file to file.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,20 +23,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log text files as ``(log_file, line_no, line)``, the layout the log jobs read.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of every file under ``path`` that isn't empty; the files are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def path_below(path: Column, folder: str) -> Column:
+    """A file's path without that of the ``folder`` it lies in."""
+    top = re.sub("^file:/+", "/", folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder)).rstrip("/") + "/"
+    return F.substring(path, F.instr(path, top) + F.lit(len(top)), F.length(path))
+
 
-    Each file is read whole by one task and split at line ends, which makes ``line_no`` the exact
-    1-based line number within the file (Spark's line reader cannot number lines across splits).
-    A file must stay below Spark's 2 GB limit for one value; hourly log files are far smaller. A
-    final line end adds no empty last line, a CR before a line end is dropped, and an empty file
-    has no lines."""
-    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.select(
-        F.input_file_name().alias("log_file"), F.posexplode(F.split(body, r"\r?\n")).alias("_pos", "line")
+def read_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw log text files, also in subfolders, as ``(log_file, line_no, line)``, the layout the log jobs read.
+
+    A large file is read by several tasks, each of which numbers the lines of its block; a first pass counts
+    the lines of every block, so ``line_no`` is the exact 1-based number within the file. A final line
+    end adds no empty last line, a CR before a line end is dropped, and an empty file has no lines."""
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    return lines.select("log_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    blocks = lines.groupBy("log_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("log_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    shifts = blocks.select("log_file", "_block", (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = lines.join(shifts, ["log_file", "_block"])
+    return numbered.select("log_file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -43,6 +62,16 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.csv(path, schema=schema, quote='"', escape='"', header=False, mode="PERMISSIVE")
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: str, header: bool) -> DataFrame:
+    """Quoted CSV whose text fields may hold commas, doubled quotes and line breaks, with a last column
+    ``malformed_text``: the whole text of a record with a wrong number of fields or a field that isn't of its
+    column's type, null for a good one. Line breaks inside fields keep a file from being split, so each
+    file is streamed by one task; large tables should come as several files. Save the result before selecting
+    columns from it, as unread columns aren't checked."""
+    reader = spark.read.schema(f"{schema}, malformed_text string").option("columnNameOfCorruptRecord", "malformed_text")
+    return reader.csv(path, header=header, quote='"', escape='"', multiLine=True, lineSep="\n", mode="PERMISSIVE")
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType | str) -> DataFrame:
     """Fields split on ``sep`` with no quoting at all (quote characters stay in the data)."""
     return spark.read.csv(path, schema=schema, sep=sep, quote="", header=False, mode="PERMISSIVE")
@@ -77,9 +106,8 @@ def append_sorted_parquet(df: DataFrame, by: Sequence[str | Column], path: str)
 def input_stamp(spark: SparkSession, path: str) -> str:
     """Changes whenever a file under ``path`` is added, removed or replaced. Reads names, sizes and times of
     the files, not their content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
-    return files.agg(F.hex(digest).alias("stamp")).first()["stamp"]
+    return list_files(spark, path).agg(F.hex(digest).alias("stamp")).first()["stamp"]
 
 
 def materialize_once(
