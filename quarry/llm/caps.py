@@ -4,7 +4,8 @@ A filter is a direction, and a vector belongs to the filters it points towards.
 product code: one random unit vector for each half of the dimensions, so a vector's best filters among
 ``k * k`` are listed from two short score lists. A vector takes every filter that scores within
 ``MARGIN`` of its best one; of pairs with a cosine of just 0.95 about three in a thousand then share no
-filter, and closer pairs nearly always share one. Vectors that meet in a filter are compared exactly.
+filter of one code. So there are ``CODES`` independent codes, and a pair is missed only if it shares no filter
+of any. Vectors that meet in a filter are compared exactly.
 """
 
 from __future__ import annotations
@@ -22,32 +23,37 @@ from quarry.sources.tables import read_table
 
 MIN_COSINE = 0.95
 MARGIN = 0.05
+CODES = 2
 VECTORS_A_FILTER = 512  # sets the number of directions, and with it the mean size of a filter
 CHUNK = 4096  # vectors of one filter that are compared with as many others in one step
 SEED = 5
 
 
 @lru_cache(8)
-def directions(dimensions: int, each: int) -> tuple[np.ndarray, np.ndarray]:
-    """``each`` random directions for either half of the dimensions, scaled so that a pair has unit length."""
-    random, halves = np.random.default_rng(SEED), []
-    for size in (dimensions - dimensions // 2, dimensions // 2):
-        code = random.normal(size=(each, size))
-        halves.append(code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12) / np.sqrt(2))
-    return halves[0], halves[1]
+def directions(dimensions: int, each: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each code, ``each`` random directions for either half of the dimensions, scaled so that a pair has unit length."""
+    random, codes = np.random.default_rng(SEED), []
+    for _ in range(CODES):
+        halves = []
+        for size in (dimensions - dimensions // 2, dimensions // 2):
+            code = random.normal(size=(each, size))
+            halves.append(code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12) / np.sqrt(2))
+        codes.append((halves[0], halves[1]))
+    return codes
 
 
 def filters_of(unit: np.ndarray, each: int, margin: float = MARGIN) -> list[np.ndarray]:
-    """Ascending numbers of the filters of each row of unit vectors."""
-    first, second = directions(unit.shape[1], each)
-    split = first.shape[1]
+    """Ascending numbers of the filters of each row of unit vectors, those of one code after those of another."""
     found = []
-    for a, b in zip(unit[:, :split] @ first.T, unit[:, split:] @ second.T):
-        least = a.max() + b.max() - margin
-        i, j = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
-        x, y = np.nonzero(a[i][:, None] + b[j] >= least)
-        found.append(i[x] * each + j[y])
-    return found
+    for number, (first, second) in enumerate(directions(unit.shape[1], each)):
+        split, own = first.shape[1], []
+        for a, b in zip(unit[:, :split] @ first.T, unit[:, split:] @ second.T):
+            least = a.max() + b.max() - margin
+            i, j = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
+            x, y = np.nonzero(a[i][:, None] + b[j] >= least)
+            own.append((number * each + i[x]) * each + j[y])
+        found.append(own)
+    return [np.concatenate(own) for own in zip(*found)]
 
 
 def unit_vectors(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -228,6 +228,18 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(found[100 + i].n_links == 0 and found[100 + i].kept for i in range(len(odd)))
 
 
+def test_pairs_just_above_the_least_cosine_are_found(spark):
+    rnd = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(rnd.normal(size=(3000, 64))), rnd.normal(size=(3000, 64))
+    other = unit(other - (one * other).sum(1, keepdims=True) * one)
+    cosine = rnd.uniform(0.95001, 0.955, (3000, 1))
+    vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in caps.linked_vectors(rows).collect()}
+    assert found == {i: (1, i % 3000) for i in range(6000)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     t = lambda day, hour=0: f"2026-01-{day:02d} {hour:02d}:00:00"
     rows = [
