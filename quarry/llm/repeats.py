@@ -10,6 +10,9 @@ The other suffixes are sorted where their texts are, and exchanged as front-code
 gives only what differs from the one before it. A loser tree merges the runs and compares two
 suffixes only from where their known common prefix ends. Neighbours with a long enough common prefix
 then tell how far each repeated string reaches to both sides of its anchor.
+
+A passage in very many texts would bring one task a suffix from each of them. The windows over such anchors
+are hashed where their texts are, and counted by Spark.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ STARTS = 300  # places in a window among which its anchor is chosen
 CORE = WINDOW - STARTS + 1  # bytes from an anchor on that lie in all its windows
 BLOCK_BYTES = 1 << 20
 PAIRWISE = 200  # classes up to this size are compared pair by pair, larger ones window by window
+COMMON = 20_000  # distinct surroundings of the same 101 bytes, above which no task gathers them
+HASHES = 1 << 18  # window hashes in one batch, give or take those of one anchor
 ENTRY = struct.Struct("<HHHqq?")
 
 
@@ -193,6 +198,8 @@ def _sorted_runs(buckets: int):
             for row, text, places in zip(*(batch.column(i) for i in range(3))):
                 row, text = row.as_py(), text.as_py()
                 for place in places.as_py():
+                    if place["common"]:
+                        continue
                     a = place["at"]
                     entry = (text[a : a + WINDOW], text[max(0, a - STARTS + 1) : a], row, a, place["alone"])
                     by_bucket.setdefault(place["core"] % buckets, []).append(entry)
@@ -202,6 +209,34 @@ def _sorted_runs(buckets: int):
     return runs
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of each window over each common anchor, with how many bytes ``back`` from the anchor it starts. That
+    distance is part of the hash, so overlapping anchors don't count the same window twice."""
+    digest = xxhash.xxh3_64_intdigest
+
+    def hashed(places: list[tuple], backs: list[range], hashes: list[int]) -> pa.RecordBatch:
+        row, core, at, alone = (np.repeat(c, [len(b) for b in backs]) for c in np.array(places, np.int64).reshape(-1, 4).T)
+        back = np.array([b for own in backs for b in own], np.int64)
+        window = np.array(hashes, np.uint64).view(np.int64)
+        columns = [*map(pa.array, (row, core, at, alone.astype(bool), back, window))]
+        return pa.RecordBatch.from_arrays(columns, ["row", "core", "at", "alone", "back", "window"])
+
+    for batch in slices(batches, 1):
+        places, backs, hashes = [], [], []
+        for row, text, own in zip(*(batch.column(i) for i in range(3))):
+            row, text = row.as_py(), text.as_py()
+            for place in own.as_py():
+                if place["common"]:
+                    a = place["at"]
+                    places.append((row, place["core"], a, place["alone"]))
+                    backs.append(range(max(0, a + WINDOW - len(text)), min(STARTS - 1, a) + 1))
+                    hashes += [digest(text[a - b : a - b + WINDOW], b) for b in backs[-1]]
+                    if len(hashes) >= HASHES:
+                        yield hashed(places, backs, hashes)
+                        places, backs, hashes = [], [], []
+        yield hashed(places, backs, hashes)
+
+
 def _merge_bucket(table: pa.Table) -> pa.Table:
     """Spans of repeated windows around the anchors whose surroundings occur once."""
     spans: list[tuple[int, int, int]] = []
@@ -229,7 +264,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """For ``texts`` of a unique bigint ``row`` and binary ``text``: all spans ``row, start, stop`` of bytes covered
     by windows that start elsewhere too, in the same text or another. Spans may overlap.
 
-    ``texts`` is read three times and must give the same rows each time, as a saved table does."""
+    ``texts`` is read several times and must give the same rows each time, as a saved table does."""
     cores = texts.select("text").mapInArrow(_cores, "core bigint").groupBy("core").count().where("count > 1").select("core")
     schema = "row bigint, core bigint, around bigint, at bigint, low bigint, high bigint"
     found = durable(texts.mapInArrow(_occurrences, schema).join(cores, "core"))
@@ -239,12 +274,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     whole = whole.where(F.col("high") - F.col("low") >= WINDOW).select("row", F.col("low").alias("start"), F.col("high").alias("stop"))
 
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    sought = kinds.join(mixed.select("core"), "core").select("one.row", F.struct("one.at", "core", (F.col("n") == 1).alias("alone")).alias("place"))
+    mixed = durable(mixed.select("core", (F.col("kinds") > COMMON).alias("common")))
+    sought = kinds.join(mixed, "core").select("one.row", F.struct("one.at", "core", (F.col("n") == 1).alias("alone"), "common").alias("place"))
     sought = sought.groupBy("row").agg(F.collect_list("place").alias("places"))
+    placed = texts.join(sought, "row").select("row", "text", "places")
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.join(sought, "row").select("row", "text", "places").mapInArrow(_sorted_runs(buckets), "bucket bigint, run binary")
+    runs = placed.mapInArrow(_sorted_runs(buckets), "bucket bigint, run binary")
     partly = runs.groupBy("bucket").applyInArrow(_merge_bucket, "row bigint, start bigint, stop bigint")
-    return whole.union(partly)
+    if mixed.where("common").isEmpty():
+        return whole.union(partly)
+
+    schema = "row bigint, core bigint, at bigint, alone boolean, back bigint, window bigint"
+    windows = placed.where(F.exists("places", lambda p: p["common"])).mapInArrow(_windows, schema)
+    twice = windows.groupBy("core", "window").count().where("count > 1").select("core", "window")
+    reach = windows.where("alone").join(twice, ["core", "window"]).groupBy("row", "at").agg(F.max("back").alias("first"), F.min("back").alias("last"))
+    return whole.union(partly).union(reach.select("row", F.col("at") - F.col("first"), F.col("at") - F.col("last") + WINDOW))
 
 
 def joined_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:

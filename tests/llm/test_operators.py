@@ -136,6 +136,18 @@ def test_large_classes_of_repeats_equal_small_ones(monkeypatch):
     assert repeats.reaches(members, shared) == pairwise
 
 
+def test_texts_around_a_common_passage_are_not_gathered(docs, monkeypatch):
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text or "", *r.repeats)
+    expected = sorted(map(key, repeats.remove_repeats(docs).collect()))
+
+    def gathered(table):
+        raise AssertionError("suffixes of a common passage met in one task")
+
+    monkeypatch.setattr(repeats, "COMMON", 1)
+    monkeypatch.setattr(repeats, "_merge_bucket", gathered)
+    assert sorted(map(key, repeats.remove_repeats(docs).collect())) == expected
+
+
 def test_merged_runs_are_sorted_with_true_prefixes():
     rnd = random.Random(6)
     entries = [(bytes(rnd.choices(b"ab", k=rnd.randint(0, 12))), b"", i, i, True) for i in range(300)]
