@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import connected_components, durable
+from quarry.llm.rows import free_name, number_saved_rows
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -209,11 +210,12 @@ def near_duplicates(
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """``docs`` with one document left of every group of near-duplicates: the first by id, and of rows
-    that repeat an id, one."""
-    numbered = docs.withColumn("_row", F.struct(F.col(id_col), F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered.select("_row", text_col), "_row", text_col, **options)
-    kept = groups.where("_row = component_id").select("_row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    that repeat an id, one. ``docs`` must be a saved table (see ``number_saved_rows``)."""
+    row = free_name(docs, "_row")
+    numbered = number_saved_rows(docs, row)
+    groups = near_duplicates(numbered.select(F.struct(id_col, row).alias("doc"), F.col(text_col).alias("text")), "doc", "text", **options)
+    kept = groups.where("doc = component_id").select(F.col("doc")[row].alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

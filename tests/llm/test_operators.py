@@ -106,7 +106,7 @@ def test_quality_is_learned_from_labels(spark):
 
 def test_repeated_strings_equal_brute_force(docs):
     texts = [(r.text or "").encode() for r in docs.collect()]
-    size = repeats.WINDOW
+    size = repeats.REPEATED_BYTES
     times = collections.Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))
     expected = []
     for t in texts:
@@ -123,25 +123,29 @@ def test_repeated_strings_equal_brute_force(docs):
 
 def test_large_classes_of_repeats_equal_small_ones(monkeypatch):
     rnd = random.Random(5)
-    base = bytes(rnd.choices(b"abcd", k=repeats.STARTS - 1 + repeats.WINDOW))
+    size = repeats.Lengths.of(400)
+    base = bytes(rnd.choices(b"abcd", k=size.starts - 1 + size.window))
     members = []
     for i in range(12):
         text = bytearray(base)
         text[rnd.choice([*range(250), *range(450, 690)])] = 65 + i
-        members.append((bytes(text[repeats.STARTS - 1 :]), bytes(text[: repeats.STARTS - 1]), i, 0, True))
+        members.append((bytes(text[size.starts - 1 :]), bytes(text[: size.starts - 1]), i, 0, True))
     members.sort()
     shared = [0, *(repeats.common_prefix(a[0], b[0]) for a, b in zip(members, members[1:]))]
-    pairwise = repeats.reaches(members, shared)
+    pairwise = repeats.reaches(members, shared, size)
     monkeypatch.setattr(repeats, "PAIRWISE", 0)
-    assert repeats.reaches(members, shared) == pairwise
+    assert repeats.reaches(members, shared, size) == pairwise
 
 
 def test_texts_around_a_common_passage_are_not_gathered(docs, monkeypatch):
     key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text or "", *r.repeats)
     expected = sorted(map(key, repeats.remove_repeats(docs).collect()))
 
-    def gathered(table):
-        raise AssertionError("suffixes of a common passage met in one task")
+    def gathered(size):
+        def merge(table):
+            raise AssertionError("suffixes of a common passage met in one task")
+
+        return merge
 
     monkeypatch.setattr(repeats, "COMMON", 1)
     monkeypatch.setattr(repeats, "_merge_bucket", gathered)
