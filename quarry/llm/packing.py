@@ -115,7 +115,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, unit: int = UNIT) -
     The driver holds one count for each of the ``capacity / unit`` length classes."""
     columns = pieces.columns
     # saved first: finding the ranges of the sort reads the pieces once more
-    items = number_rows(durable(pieces).withColumn("_size", F.ceil(F.col("length") / unit)), [F.col("_size")], "_place")
+    sized = durable(pieces).select("*", F.ceil(F.col("length") / unit).alias("_size"), F.monotonically_increasing_id().alias("_any"))
+    # the second key lets a common size, such as that of full sequences, be sorted by many tasks
+    items = number_rows(sized, [F.col("_size"), F.col("_any")], "_place")
     histogram = sorted(items.groupBy("_size").count().collect())
     sizes, demand = (np.array([r[i] for r in histogram], np.int64) for i in (0, 1))
     first, sequence, each = places(cutting_plan(sizes, demand, capacity // unit))

@@ -4,7 +4,8 @@ The vocabularies read here have no entries that cross from a word into the white
 text's ids are those of its space-led words, one after the other. For each batch of texts, the words
 are cut out and numbered by Arrow; only words that the worker has not met reach the encoder, and the
 ids are joined back by the words' positions. Vocabulary files are read on Spark's driver and
-shipped to the workers. Strings of special tokens inside a text are ordinary text.
+shipped to the workers. The string of a special token inside a text is that token, as for the library whose files
+these are, and the text on either side of it is encoded on its own.
 """
 
 from __future__ import annotations
@@ -69,10 +70,17 @@ def cut_at_spaces(texts: pa.Array, words: Callable[[bytes], list[bytes]], odd: s
 class WordTable:
     """Ids of distinct words, gathered for whole texts.
 
-    ``encode`` takes a list of words and gives all their ids in one array, and each word's number of ids."""
-
-    def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self.cut, self.encode = cut, encode
+    ``encode`` takes a list of words and gives all their ids in one array, and each word's number of ids. ``special`` has
+    the ids of strings that are one token wherever they stand."""
+
+    def __init__(
+        self,
+        cut: Callable[[pa.Array], pa.Array],
+        encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+        special: dict[bytes, int] | None = None,
+    ) -> None:
+        self.cut, self.encode, self.special = cut, encode, special or {}
+        self.marks = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + b")")
         self.known: dict[bytes, bytes] = {b"": b""}
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[bytes]]:
@@ -95,6 +103,17 @@ class WordTable:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin (and the last end)."""
+        marked = [pc.match_substring(texts, mark) for mark in self.special]
+        if not any(pc.any(found).as_py() for found in marked):
+            return self._plain_ids(texts)
+        parts = [self.marks.split(t) for t in pc.fill_null(texts, b"").to_pylist()]  # text and special tokens by turns
+        ids, edges = self._plain_ids(pa.array([p for own in parts for p in own[::2]], "binary"))
+        last = np.cumsum([len(own[::2]) for own in parts])
+        places = np.delete(edges[1:], last - 1)  # after every part but a text's last
+        ids = np.insert(ids, places, [self.special[p] for own in parts for p in own[1::2]])
+        return ids, edges[np.r_[0, last]] + np.r_[0, last - np.arange(1, len(last) + 1)]
+
+    def _plain_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts, numbers, each = self.words(texts)
         ends = np.cumsum([0, *map(len, each)]) // 4
         table = pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(np.frombuffer(b"".join(each), "<u4")))
@@ -125,7 +144,7 @@ def vocabulary(content: bytes) -> WordTable:
     """Encoder of a ``tokenizers`` JSON file of byte-pair type, byte-level or with word ends; one per
     worker and file. The byte-pair merges themselves are left to ``tiktoken``."""
     model = json.loads(content)
-    special = {t["id"] for t in model["added_tokens"]}
+    special = {t["content"].encode(): t["id"] for t in model["added_tokens"]}
     word_ends = model["model"].get("end_of_word_suffix") == WORD_END
     # Byte-level vocabularies write printable Latin-1 bytes as themselves, the others as U+0100 onwards.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -133,14 +152,14 @@ def vocabulary(content: bytes) -> WordTable:
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks, marks = {}, np.zeros(vocabulary_size(content), bool)
     for token, i in model["model"]["vocab"].items():
-        if i not in special:
+        if i not in special.values():
             end = word_ends and token.endswith(WORD_END)
             own = bytes(byte[c] for c in (token.removesuffix(WORD_END) if end else token)) + END * end
             ranks[own] = i
             marks[i] = end if word_ends else own.startswith(b" ")
     make = lambda pattern: tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     if word_ends:
-        return WordTable(lambda texts: pc.ascii_split_whitespace(texts.cast("string")), _word_level(make(r"[^\n]*\n"), marks))
+        return WordTable(lambda texts: pc.ascii_split_whitespace(texts.cast("string")), _word_level(make(r"[^\n]*\n"), marks), special)
 
     encode = make(BYTE_LEVEL)
     odd = f"[ \\t-\\r] |{OTHER_SPACE}"
@@ -153,7 +172,7 @@ def vocabulary(content: bytes) -> WordTable:
         together = in_one_text(encode, [w.decode("utf-8", "replace") for w, p in zip(new, plain) if p], marks, True)
         return interleaved(plain, together, one_by_one(encode, [w for w, p in zip(new, plain) if not p]))
 
-    return WordTable(lambda texts: cut_at_spaces(texts, words, odd), encode_words)
+    return WordTable(lambda texts: cut_at_spaces(texts, words, odd), encode_words, special)
 
 
 def _word_level(encode: Callable[[str], list[int]], marks: np.ndarray) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:

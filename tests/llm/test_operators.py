@@ -178,10 +178,10 @@ def test_ids_equal_the_tokenizer_library(name):
 
     path = vocabulary_file(name)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    parts = [" ", "  ", "\n", " ", "　", "a", "ß", "é", "Σ", "İ", "½", "'s", "don't", "<|endoftext|>", "漢字", "\0", "The"]
+    parts = ["<|startoftext|>", "<|EndOfText|>", " ", "  ", "\n", " ", "　", "a", "ß", "é", "Σ", "İ", "½", "'s", "don't", "<|endoftext|>", "漢字", "\0", "The"]
     rnd = random.Random(7)
     texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 9))) for _ in range(2000)]
+    texts += ["<|endoftext|>", "<|endoftext|> a", "a <|endoftext|>", "a<|endoftext|><|endoftext|> b", "a", ""]
     ids, edges = tokens.vocabulary(tokens.read_file(path)).ids(pa.array([t.encode() for t in texts], "binary"))
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
