@@ -38,7 +38,7 @@ REPEATED_BYTES = 400  # least length of a string that counts as repeated
 BLOCK_BYTES = 1 << 20
 PAIRWISE = 200  # classes up to this size are compared pair by pair, larger ones window by window
 COMMON = 20_000  # distinct surroundings of the same core, above which no task gathers them
-BUCKET_SUFFIXES = 50_000  # suffixes that one task merges at a time, give or take those of one core
+BUCKET_SUFFIXES = 20_000  # suffixes that one task merges at a time, give or take those of one core
 HASHES = 1 << 18  # window hashes in one batch, give or take those of one anchor
 ENTRY = struct.Struct("<HHHqq?")
 

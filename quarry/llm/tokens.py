@@ -10,6 +10,7 @@ these are, and the text on either side of it is encoded on its own.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import re
 import unicodedata
@@ -45,15 +46,23 @@ def read_file(path: str) -> bytes:
         return stream.read()
 
 
+def release_memory() -> None:
+    """Gives the free memory of a worker back to the machine, as the worker stays for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the C library on Linux
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text; a longer text is a batch of its own. In the
-    end the worker, which stays for later tasks, gives its free memory back."""
+    """The same rows in batches of about ``BATCH_BYTES`` of text; a longer text is a batch of its own. Free memory is given
+    back before and after."""
+    release_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def cut_at_spaces(texts: pa.Array, words: Callable[[bytes], list[bytes]], odd: str) -> pa.Array:
