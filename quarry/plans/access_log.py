@@ -9,15 +9,14 @@ decides per report which ones are actually computed.
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.time import epoch_second, parse_timestamp, truncate_to, utc_date
 from quarry.operators.relational import top_k
 from quarry.session import saved_path
-from quarry.sources.files import input_stamp, materialize_once
+from quarry.sources.files import input_stamp, saved_version
 from quarry.sources.tables import read_table, table_path
 
 # The 19-field layout: timestamp, balancer, client ip:port, backend ip:port or '-', three decimal
@@ -140,7 +139,8 @@ def access_log_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_with_layout(raw: DataFrame) -> DataFrame:
     """Every line of ``raw`` in one pass: ``layout`` is ``valid`` or ``invalid``; valid lines carry
-    the typed fields and a null ``line``, invalid lines null fields and their raw ``line``.
+    the typed fields, a digest of the line by which repeats are found, and a null ``line``, invalid lines null fields
+    and their raw ``line``.
 
     The parse runs on every line (it never fails) and its fields are then nulled for invalid lines;
     the line is still split only once per row."""
@@ -149,33 +149,54 @@ def parse_with_layout(raw: DataFrame) -> DataFrame:
     parsed = parse_fields(tagged.withColumn("_raw", F.col("line")), line="line")
     valid = F.col("layout") == "valid"
     typed = [F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS if c not in ("log_file", "line_no")]
-    return parsed.select("layout", "log_file", "line_no", *typed, F.when(~valid, F.col("_raw")).alias("line"))
+    digest = F.when(valid, F.unhex(F.md5("_raw"))).alias("line_digest")
+    return parsed.select("layout", "log_file", "line_no", *typed, digest, F.when(~valid, F.col("_raw")).alias("line"))
 
 
-def write_parsed_access_log(raw: DataFrame, path: str) -> None:
+def write_parsed_access_log(raw: DataFrame, path: str) -> dict[str, int]:
     """One pass over the raw lines writes both outputs: ``layout=valid`` holds the typed rows sorted by
     client_ip then ts, ``layout=invalid`` the quarantined lines. The global sort is a range shuffle,
-    so a very busy client is split by time over several tasks rather than landing in one."""
-    out = parse_with_layout(raw)
-    out.orderBy("layout", "client_ip", "ts", "log_file", "line_no").write.mode("errorifexists").partitionBy(
-        "layout"
-    ).parquet(path)
+    so a very busy client is split by time over several tasks rather than landing in one.
+
+    Returns the numbers of ``lines`` written, and of the valid, invalid and untimed ones (valid, but without a time).
+    They are counted as the rows reach the files, in the last stage, of which Spark counts every task once however
+    often it ran."""
+    valid = F.col("layout") == "valid"
+    counts = Observation()
+    out = parse_with_layout(raw).orderBy("layout", "client_ip", "ts", "log_file", "line_no").observe(
+        counts, F.count(F.lit(1)).alias("lines"), F.count_if(valid).alias("valid_lines"), F.count_if(~valid).alias("invalid_lines"),
+        F.count_if(valid & F.col("ts").isNull()).alias("untimed_lines"),
+    )
+    out.write.mode("errorifexists").partitionBy("layout").parquet(path)
+    return counts.get
 
 
 # Raise this when the saved table's columns or the parser's results change.
-PARSED_TABLE_VERSION = 1
+PARSED_TABLE_VERSION = 2
+LINE_COUNTS = "lines bigint, valid_lines bigint, invalid_lines bigint, untimed_lines bigint"
 
 
-def saved_access_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The saved parsed table for ``base_dir``'s access log, built if missing, if the log's files have
-    changed since, or when ``refresh`` is set (see :func:`write_parsed_access_log`). For a log folder that keeps growing, the stream ingest
-    in :mod:`quarry.streaming.access_log_stream` appends new files instead of rebuilding."""
+def saved_log_folder(spark: SparkSession, base_dir: str, refresh: bool = False) -> str:
+    """Folder of the saved parsed table (see :func:`saved_access_log`). The counts taken while it was written lie beside it,
+    in a folder of the same name with ``-counts`` after it."""
     source = table_path(base_dir, "access_log")
     raw = read_table(spark, base_dir, "access_log")
-    columns = parse_with_layout(raw).schema
-    schema = StructType([c for c in columns if c.name != "layout"] + [columns["layout"]])
+
+    def build(folder: str) -> None:
+        counts = write_parsed_access_log(raw, folder)
+        spark.createDataFrame([counts], LINE_COUNTS).coalesce(1).write.parquet(f"{folder}-counts")
+
     path = saved_path(spark, "tables", f"access_log_parsed-{PARSED_TABLE_VERSION}", source, input_stamp(spark, source))
-    return materialize_once(spark, path, lambda folder: write_parsed_access_log(raw, folder), refresh, schema)
+    return saved_version(spark, path, build, refresh)
+
+
+def saved_access_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+    """The saved parsed table for ``base_dir``'s access log, built if missing, if the log's files have changed since, or
+    when ``refresh`` is set (see :func:`write_parsed_access_log`). A log that keeps growing is better kept as a folder of raw
+    files, of which :mod:`quarry.plans.log_folder` parses only the new ones."""
+    columns = parse_with_layout(read_table(spark, base_dir, "access_log")).schema
+    schema = StructType([c for c in columns if c.name != "layout"] + [columns["layout"]])
+    return spark.read.schema(schema).parquet(saved_log_folder(spark, base_dir, refresh))
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
@@ -183,6 +204,17 @@ def access_log_ingest(spark: SparkSession, base_dir: str, refresh: bool = False)
     return saved_access_log(spark, base_dir, refresh).where(F.col("layout") == "valid").select(*PARSED_COLUMNS)
 
 
+def access_log_save_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saves the parsed log unless it is saved already, and sets what was counted on the way against the rows that the
+    saved table and its quarantine hold now."""
+    counted = spark.read.schema(LINE_COUNTS).parquet(f"{saved_log_folder(spark, base_dir)}-counts")
+    kept = saved_access_log(spark, base_dir).groupBy().agg(
+        F.count_if(F.col("layout") == "valid").alias("saved_rows"), F.count_if(F.col("layout") == "invalid").alias("quarantined_rows")
+    )
+    both = counted.unionByName(kept, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
+
+
 def access_log_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine of the ingest: every line outside the 19-field layout."""
     return saved_access_log(spark, base_dir).where(F.col("layout") == "invalid").select("log_file", "line_no", "line")
@@ -403,6 +435,11 @@ FROM v
 ACCESS_LOG_BAD_LINES_SQL = f"""
 SELECT log_file, line_no, line FROM access_log WHERE NOT regexp_matches(line, '{ACCESS_LOG_FIELDS_PATTERN}')
 """
+ACCESS_LOG_SAVE_AUDIT_SQL = f"""
+SELECT count(*) AS lines, count(i.log_file) AS valid_lines, count(*) - count(i.log_file) AS invalid_lines,
+       count(i.log_file) - count(i.ts) AS untimed_lines, count(i.log_file) AS saved_rows, count(*) - count(i.log_file) AS quarantined_rows
+FROM access_log a LEFT JOIN (SELECT DISTINCT log_file, line_no, ts FROM ({ACCESS_LOG_INGEST_SQL})) i USING (log_file, line_no)
+"""
 STATUS_CODE_COUNTS_SQL = f"SELECT balancer_status, count(*) AS hits FROM ({ACCESS_LOG_INGEST_SQL}) GROUP BY 1"
 DISTINCT_CLIENTS_SQL = f"SELECT count(DISTINCT client_ip) AS clients FROM ({ACCESS_LOG_INGEST_SQL})"
 BYTES_SENT_TOTAL_SQL = f"""

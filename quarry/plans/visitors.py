@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import number_bucket_sessions, session_bucket
-from quarry.plans.access_log import layout_ok, parse_fields
+from quarry.plans.access_log import saved_access_log
 from quarry.plans.sessions import SESSION_GAP_SECONDS, SESSIONIZE_HITS_SQL
-from quarry.sources.tables import read_table
 
 PEAK_SECONDS = 60
 # Width of the time buckets that requests are ordered in; bounds what one busy client gives to a task.
 BUCKET_SECONDS = 60
 
 
-def unique_requests_of(raw: DataFrame) -> DataFrame:
-    """Parsed requests with a time; of equal lines only the first by file and line number."""
-    first = raw.where(layout_ok(F.col("line"))).groupBy("line").agg(F.min(F.struct("log_file", "line_no")).alias("first"))
-    return parse_fields(first.select("first.log_file", "first.line_no", "line")).where("ts is not null")
+def unique_requests_of(saved: DataFrame) -> DataFrame:
+    """Client, time, page address and place of the requests with a time in the saved log; of equal lines, known by
+    their digest, only the first by file and line number."""
+    same = ["line_digest", "client_ip", "ts", "url"]  # all equal where the digest is
+    first = saved.where("layout = 'valid' and ts is not null").groupBy(*same).agg(F.min(F.struct("log_file", "line_no")).alias("first"))
+    return first.select("client_ip", "ts", "first.log_file", "first.line_no", "url")
 
 
 def page_transitions_of(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -81,12 +82,12 @@ def client_peak_rate_of(requests: DataFrame, seconds: int = PEAK_SECONDS) -> Dat
 
 def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries, steps and exits of all sessions. The unique requests are checkpointed once."""
-    requests = unique_requests_of(read_table(spark, base_dir, "access_log"))
-    return page_transitions_of(requests.select("client_ip", "ts", "log_file", "line_no", "url").checkpoint())
+    return page_transitions_of(unique_requests_of(saved_access_log(spark, base_dir)).checkpoint())
 
 
 def client_peak_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return client_peak_rate_of(unique_requests_of(read_table(spark, base_dir, "access_log")))
+    timed = saved_access_log(spark, base_dir).where("layout = 'valid' and ts is not null")
+    return client_peak_rate_of(timed.select("line_digest", "client_ip", "ts").distinct())
 
 
 # Reference SQL (DuckDB dialect, tables as views): plain windows over whole clients.

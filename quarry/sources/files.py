@@ -6,6 +6,7 @@ over the data and guesses differently from file to file.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -42,8 +43,10 @@ def read_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     the lines of every block, so ``line_no`` is the exact 1-based number within the file. A final line
     end adds no empty last line, a CR before a line end is dropped, and an empty file has no lines."""
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    # Spark gives the path with %20 for a space; a plus sign is itself
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = text.select(
-        F.col("_metadata.file_path").alias("log_file"),
+        file.alias("log_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -104,10 +107,27 @@ def append_sorted_parquet(df: DataFrame, by: Sequence[str | Column], path: str)
 
 
 def input_stamp(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file under ``path`` is added, removed or replaced. Reads names, sizes and times of
-    the files, not their content."""
-    digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
-    return list_files(spark, path).agg(F.hex(digest).alias("stamp")).first()["stamp"]
+    """Changes whenever a file under ``path`` is added, removed or replaced. Looks at names, sizes and times of the
+    files, as listed by their file system; this takes one call per folder and no Spark job."""
+    jvm, start = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = start.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders, found = [start], []
+    while folders:
+        listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(system.listStatus(folders.pop()))
+        found += FILE_STATUS.findall(listed)
+        folders += [jvm.org.apache.hadoop.fs.Path(folder) for folder in FOLDER_STATUS.findall(listed)]
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
+# How a listing describes a file (path, size, time) and a folder (path).
+FILE_STATUS = re.compile(r"path=((?:(?!; isDirectory=).)+); isDirectory=false; length=(\d+);.*?modification_time=(\d+)")
+FOLDER_STATUS = re.compile(r"path=((?:(?!; isDirectory=).)+); isDirectory=true;")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file and not a folder, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
 
 
 def materialize_once(
@@ -125,11 +145,16 @@ def materialize_once(
     dies half-way leaves no complete pointer, so the next run builds a fresh version beside the
     abandoned one, and nothing is ever deleted. A pointer that names a version which cannot be read
     raises, because rebuilding would hide the fault."""
-    root = path.rstrip("/")
     reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(saved_version(spark, path, build, refresh))
+
+
+def saved_version(spark: SparkSession, path: str, build: Callable[[str], None], refresh: bool = False) -> str:
+    """The folder of the table that :func:`materialize_once` reads, built if need be."""
+    root = path.rstrip("/")
     memo_key = (spark.sparkContext.applicationId, root)
     if not refresh and memo_key in _RESOLVED:
-        return reader.parquet(f"{root}/versions/{_RESOLVED[memo_key]}")
+        return f"{root}/versions/{_RESOLVED[memo_key]}"
     version = None if refresh else _newest_version(spark, root)
     if version is None:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -138,7 +163,7 @@ def materialize_once(
         pointer = spark.createDataFrame([(version,)], "value string").coalesce(1)
         pointer.write.mode("errorifexists").text(f"{root}/pointers/{version}")
     _RESOLVED[memo_key] = version
-    return reader.parquet(f"{root}/versions/{version}")
+    return f"{root}/versions/{version}"
 
 
 # Saved tables already resolved by this application: later reads skip the pointer lookup. A refresh replaces the entry; other applications always read the pointers.

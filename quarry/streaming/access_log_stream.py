@@ -29,6 +29,7 @@ from quarry.operators.windows import number_bucket_sessions, session_bucket
 from quarry.plans.access_log import ACCESS_LOG_INGEST_SQL, arrival_hour, layout_ok, parse_access_log, parse_fields, parse_with_layout
 from quarry.plans.sessions import SESSION_GAP_SECONDS, session_durations_of, session_table_of, timed_hits
 from quarry.session import saved_path
+from quarry.sources.files import input_stamp, is_file
 from quarry.sources.tables import table_path
 
 RAW_SCHEMA = "log_file string, line_no bigint, line string"
@@ -42,10 +43,10 @@ INGEST_COLUMNS = ["log_file", "line_no", "ts", "client_ip", "url", "balancer_sta
 
 def raw_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_A_BATCH) -> DataFrame:
     """Rows of the Parquet table at ``path`` as a stream. ``path`` is normally a folder that receives
-    new part files; a single local file is streamed from its folder with a file-name filter."""
+    new part files; a single file is streamed from its folder with a file-name filter."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(os.path.abspath(path))
+    if is_file(spark, path):
+        folder, _, name = (path if "://" in path else os.path.abspath(path)).rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -166,9 +167,11 @@ STREAM_VERSION = 2
 
 
 def _locations(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str, str]:
-    """Source, output and checkpoint of a stream job, in a folder of its own for each input and version."""
+    """Source, output and checkpoint of a stream job, in a folder of its own for each input and version. A stream takes
+    every file name once, so where the source is a single file, a new content under that name begins a new stream."""
     source = table_path(base_dir, "access_log")
-    root = saved_path(spark, "streams", f"{name}-{STREAM_VERSION}", source)
+    stamp = [input_stamp(spark, source)] if is_file(spark, source) else []
+    root = saved_path(spark, "streams", f"{name}-{STREAM_VERSION}", source, *stamp)
     return source, f"{root}/output", f"{root}/checkpoint"
 
 

@@ -1,6 +1,7 @@
 """Page steps and peak rates on a few made-up log lines."""
 
 from quarry.plans import visitors
+from quarry.plans.access_log import parse_with_layout
 from quarry.streaming.access_log_stream import RAW_SCHEMA
 
 
@@ -10,7 +11,7 @@ def _requests(spark, hits):
         (f"f{i // 3}", i, f'2024-01-01T{time}Z shop {client}:1 - 0.1 -1 -1 200 0 0 1 "GET {url} HTTP/1.1" "Agent" - -')
         for i, (time, client, url) in enumerate(hits)
     ]
-    return visitors.unique_requests_of(spark.createDataFrame([*lines, ("f9", 1, lines[0][2]), ("f9", 2, "")], RAW_SCHEMA))
+    return visitors.unique_requests_of(parse_with_layout(spark.createDataFrame([*lines, ("f9", 1, lines[0][2]), ("f9", 2, "")], RAW_SCHEMA)))
 
 
 def test_steps_between_pages(spark):
