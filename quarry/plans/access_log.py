@@ -9,11 +9,12 @@ decides per report which ones are actually computed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.time import epoch_second, parse_timestamp, truncate_to, utc_date
+from quarry.operators.aggregates import observe_counters
 from quarry.operators.relational import top_k
 from quarry.session import saved_path
 from quarry.sources.files import input_stamp, saved_version
@@ -162,10 +163,10 @@ def write_parsed_access_log(raw: DataFrame, path: str) -> dict[str, int]:
     They are counted as the rows reach the files, in the last stage, of which Spark counts every task once however
     often it ran."""
     valid = F.col("layout") == "valid"
-    counts = Observation()
-    out = parse_with_layout(raw).orderBy("layout", "client_ip", "ts", "log_file", "line_no").observe(
-        counts, F.count(F.lit(1)).alias("lines"), F.count_if(valid).alias("valid_lines"), F.count_if(~valid).alias("invalid_lines"),
-        F.count_if(valid & F.col("ts").isNull()).alias("untimed_lines"),
+    out = parse_with_layout(raw).orderBy("layout", "client_ip", "ts", "log_file", "line_no")
+    out, counts = observe_counters(
+        out, "lines", lines=F.count(F.lit(1)), valid_lines=F.count_if(valid), invalid_lines=F.count_if(~valid),
+        untimed_lines=F.count_if(valid & F.col("ts").isNull()),
     )
     out.write.mode("errorifexists").partitionBy("layout").parquet(path)
     return counts.get

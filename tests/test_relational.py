@@ -5,37 +5,35 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import array_ordered_difference, array_product, complete_grid, observe_counters
 from quarry.operators.relational import intersect_distinct, number_rows, sort_by_length, subtract_rows, top_k, union_all
 
-WORDS = ["kettle", "plum", "kettle", "oar", "fern", "lantern", "plum"]
+PAIRS = "k string, n int"
 
 
-def _words(spark, words):
-    return spark.createDataFrame([(w,) for w in words], "word string")
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_union_intersect_subtract(spark):
-    a, b = _words(spark, WORDS), _words(spark, ["violin", "plum"])
-    assert union_all(a, b).count() == 9
-    assert [r.word for r in intersect_distinct(a, b).collect()] == ["plum"]
-    assert sorted(r.word for r in subtract_rows(a, b).collect()) == sorted(["kettle", "kettle", "oar", "fern", "lantern"])
+def test_set_operations_on_rows_with_nulls_and_repeats(spark):
+    left = spark.createDataFrame([(None, 1), (None, 1), ("x", None), ("x", 2), ("X", 2)], PAIRS)
+    right = spark.createDataFrame([(None, 1), ("x", None), ("x", None), ("y", 2)], PAIRS)
+    nothing = left.limit(0)
+    assert _rows(union_all(left, right.select("n", "k"))) == sorted(_rows(left) + _rows(right), key=str)
+    assert _rows(intersect_distinct(left, right)) == [("x", None), (None, 1)]
+    assert _rows(subtract_rows(left, right)) == [("X", 2), ("x", 2)]
+    assert _rows(subtract_rows(left, right, on=["n"])) == []
+    assert _rows(subtract_rows(left, nothing)) == _rows(left) and subtract_rows(nothing, right).count() == 0
+    assert intersect_distinct(left, nothing).count() == 0
 
 
-def test_subtract_keeps_duplicates_of_survivors_and_matches_null(spark):
-    a = _words(spark, ["a", "a", "b", "b", "c", None])
-    b = _words(spark, ["b", "z", None])
-    assert sorted(r.word for r in subtract_rows(a, b).collect()) == ["a", "a", "c"]
+def test_sort_by_length_counts_characters_and_puts_null_first(spark):
+    df = spark.createDataFrame([("ßß", 1), ("", 2), (None, 3), ("abc", 4), ("é", 5), ("zz", 0)], PAIRS)
+    assert [r.n for r in sort_by_length(df, "k", F.col("n")).collect()] == [3, 2, 5, 0, 1, 4]
 
 
-def test_sort_by_length_is_stable_on_ties_through_tiebreak(spark):
-    df = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "pos int, word string")
-    got = [r.word for r in sort_by_length(df, "word", F.col("pos")).collect()]
-    assert got == ["oar", "plum", "fern", "plum", "kettle", "kettle", "lantern"]
-
-
-def test_folds(spark):
-    df = spark.createDataFrame([([1, 2, 3, 4, 5],), ([],), ([7],)], "v array<bigint>")
+def test_folds_over_arrays(spark):
+    df = spark.createDataFrame([([-2, 0, 9],), ([],), ([2**61, -(2**61)],), ([-8],)], "v array<bigint>")
     v = F.col("v").cast("array<decimal(38,0)>")
     rows = df.select(array_product(v).alias("p"), array_ordered_difference(v).alias("d")).collect()
-    assert [(r.p, r.d) for r in rows] == [(120.0, -13), (None, None), (7.0, 7)]
+    assert [(r.p, r.d) for r in rows] == [(0.0, -11), (None, None), (-(2.0**122), 2**62), (-8.0, -8)]
 
 
 def test_number_rows_is_a_global_order(spark):
@@ -69,16 +67,14 @@ def test_observed_counters_see_rows_before_a_filter(spark):
     assert obs.get == {"rows": 3, "missing": 1}
 
 
-def test_global_reductions(spark):
+def test_global_reductions_skip_nulls(spark):
     from quarry.operators.aggregates import ordered_difference, reduce_product, reduce_sum
 
-    df = spark.createDataFrame([(i, v) for i, v in enumerate([1, 2, 3, 4, 5])], "pos int, v int").repartition(3)
-    assert reduce_sum(df, "v").first().total == 15
-    assert reduce_product(df, "v").first().product == 120.0
-    assert ordered_difference(df, "v", "pos").first().difference == -13
-    empty = df.where("v > 9")
-    assert reduce_sum(empty, "v").first().total is None
-    assert reduce_product(empty, "v").first().product is None
+    df = spark.createDataFrame([(30, -4), (10, 100), (20, None), (40, 25)], "pos int, v int").repartition(3)
+    assert (reduce_sum(df, "v").first().total, reduce_product(df, "v").first().product) == (121, -10000.0)
+    assert ordered_difference(df, "v", "pos").first().difference == 79
+    empty = df.where("v > 900")
+    assert [f(empty, "v").first()[0] for f in (reduce_sum, reduce_product)] == [None, None]
 
 
 def test_window_helpers(spark):
@@ -105,18 +101,17 @@ def test_window_helpers(spark):
     assert [(r.d, r.f) for r in got] == [(1800, 1), (None, 0)]
 
 
-def test_count_distinct_and_first_three(spark):
-    df = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "pos int, word string")
-    assert df.count() == 7
-    assert df.select("word").distinct().count() == 5
-    assert [r.word for r in top_k(df, [F.col("pos")], 3).collect()] == ["kettle", "plum", "kettle"]
+def test_top_k_of_fewer_rows(spark):
+    df = spark.createDataFrame([("b", 2), (None, 1)], PAIRS)
+    assert [(r.rank, r.n) for r in top_k(df, [F.col("k")], 5).collect()] == [(1, 1), (2, 2)]
+    assert top_k(df.limit(0), [F.col("k")], 5).count() == 0
 
 
-def test_counts_by_key(spark):
+def test_word_counts_tell_case_and_span_lines(spark):
     from quarry.plans.prose import word_count_of
 
-    lines = spark.createDataFrame([(1, 1, "moss moss reed moss clay reed")], "doc_id bigint, line_no int, line string")
-    assert {r.word: r["count"] for r in word_count_of(lines, "space").collect()} == {"moss": 3, "reed": 2, "clay": 1}
+    lines = spark.createDataFrame([(1, 1, "Tin tin"), (2, 7, "tin"), (2, 8, "")], "doc_id bigint, line_no int, line string")
+    assert {r.word: r["count"] for r in word_count_of(lines, "whitespace").collect()} == {"Tin": 1, "tin": 2}
 
 
 def test_four_join_kinds_keep_one_key_column(spark):
