@@ -1,4 +1,5 @@
-"""The shop's pages as its visitors and its log show them: kinds of pages, and paths that many visitors take."""
+"""The shop's pages as its visitors and its log show them: kinds of pages, paths that many visitors take, and the pages that
+visitors are most sure to reach."""
 
 from __future__ import annotations
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.windows import sessionize
 from quarry.plans.access_log import access_log_hits, saved_access_log
-from quarry.plans.visitors import unique_requests_of
+from quarry.plans.visitors import page_transitions, unique_requests_of
 from quarry.session import work_dir
 
 KIND_TEXTS = 20  # different texts at one place of an address, above which the place varies
@@ -21,6 +22,8 @@ PATH_PAGES = 3
 PATH_SHARE = 0.01
 PATH_SESSIONS = 10
 FIRST_LENGTH = 8  # pages of the longest paths looked for at first
+FOLLOW = 0.85  # share of visitors who take a usual step next; the others go to any page
+RANK_ERROR = 0.0005
 
 
 def requests_by_page_kind_of(hits: DataFrame, most_texts: int = KIND_TEXTS) -> DataFrame:
@@ -127,6 +130,37 @@ def frequent_page_paths_of(requests: DataFrame, share: float = PATH_SHARE, sessi
     return requests.sparkSession.createDataFrame([], "path array<string>, sessions bigint")
 
 
+def page_importance_of(steps: DataFrame, follow: float = FOLLOW, error: float = RANK_ERROR) -> DataFrame:
+    """How likely a visitor is on each page who, again and again, takes one of the steps usual there (in the share ``follow``, 0 or
+    more and less than 1) or else goes to any page. From a page that no step leaves, visitors go to any page.
+
+    ``steps`` are those of ``page_transitions_of``; entries and exits only name pages. Each round moves the scores along the steps.
+    A round leaves at most ``follow`` of the distance to the solution, so the last change bounds what is missing: rounds end
+    when that is within the share ``error`` of even the smallest score. Pages are numbered once, and rounds shuffle numbers only."""
+    named = steps.select(F.explode(F.array("from_page", "to_page")).alias("page")).where("page is not null").distinct()
+    pages = named.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    total = pages.count()
+    if not total:
+        return pages.select("page", F.lit(0.0).alias("score"))
+    number = lambda page, name: pages.select(F.col("page").alias(page), F.col("id").alias(name))
+    between = steps.where("from_page is not null and to_page is not null").join(number("from_page", "source"), "from_page").join(number("to_page", "target"), "to_page")
+    left = between.groupBy("source").agg(F.sum("transitions").alias("all_steps")).checkpoint()
+    links = between.join(left, "source").select("source", "target", (F.col("transitions") / F.col("all_steps")).alias("share")).checkpoint()
+
+    start = pages.join(left, pages["id"] == left["source"], "left").select("id", F.col("source").isNull().alias("last"), F.lit(1 / total).alias("score"))
+    scores = start.checkpoint()
+    ending = scores.where("last").count() / total
+    while True:
+        moved = links.join(scores, links["source"] == scores["id"]).groupBy("target").agg(F.sum(F.col("share") * F.col("score")).alias("moved"))
+        new = (1 - follow) / total + follow * (F.coalesce("moved", F.lit(0.0)) + ending / total)
+        scores = scores.join(moved, scores["id"] == moved["target"], "left").select("id", "last", F.col("score").alias("before"), new.alias("score")).checkpoint()
+        change, least, ending = scores.agg(
+            F.sum(F.abs(F.col("score") - F.col("before"))), F.min("score"), F.sum(F.when(F.col("last"), F.col("score")).otherwise(0.0))
+        ).first()
+        if change * follow / (1 - follow) <= error * least:
+            return pages.join(scores, "id").select("page", "score")
+
+
 def requests_by_page_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     work_dir(spark)
     return requests_by_page_kind_of(access_log_hits(spark, base_dir))
@@ -134,3 +168,7 @@ def requests_by_page_kind(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequent_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_page_paths_of(unique_requests_of(saved_access_log(spark, base_dir)))
+
+
+def page_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_importance_of(page_transitions(spark, base_dir).checkpoint())

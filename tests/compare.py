@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "access_log", "server_log", "airports", "houses", "survey_responses", "makerspaces",
-    "postcode_areas", "text_lines", "number_lines",
+    "postcode_areas", "text_lines", "number_lines", "web_captures",
 ]
 
 

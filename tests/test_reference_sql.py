@@ -3,11 +3,11 @@ on the regular tables and on the small tables full of nulls, repeats and repeate
 
 import pytest
 
-from quarry.plans import access_log, airports, countries, houses, makerspaces, nearby, numbers, phrases, prose, server_logs, sessions, survey, traffic, visitors
+from quarry.plans import access_log, airports, countries, houses, makerspaces, nearby, numbers, phrases, prose, server_logs, sessions, survey, traffic, visitors, web_archive
 from quarry.streaming import access_log_stream
 from tests.compare import assert_same_rows, data_dir
 
-MODULES = [access_log, sessions, server_logs, airports, houses, survey, countries, makerspaces, prose, numbers, nearby, phrases, traffic, visitors, access_log_stream]
+MODULES = [access_log, sessions, server_logs, airports, houses, survey, countries, makerspaces, prose, numbers, nearby, phrases, traffic, visitors, web_archive, access_log_stream]
 
 # Queries whose result is defined as an ordered list.
 ORDERED = {
