@@ -7,7 +7,7 @@ lower-cased text. Close relatives are thus told apart by machines that saw nothi
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +25,8 @@ GRAM_BYTES = (2, 4)
 BLOCK_BYTES = 1 << 20
 EPOCHS = 20
 COST = 10.0
-MIN_SCORE = 0.5
+SHORT_TEXT = 100  # characters below which a text says too little to be called foreign
+FOREIGN_SHARE = 0.001  # share of the labelled texts that may be less like their language than a text that is kept
 
 # Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -104,14 +105,18 @@ class Duels:
 class LanguageModel:
     families: Duels
     languages: dict[str, Duels]
+    centres: dict[str, np.ndarray] = field(default_factory=dict)  # unit vector of each language's mean text
+    least_likeness: float = 0.0
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The language, how sure it is among those learned, and the cosine between the text and that language's mean. A text
+        in a language that was not learned may win its duels clearly, but resembles no mean."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         x = features(text)
         family, sure = self.families.winner(x)
         language, surer = self.languages[family].winner(x)
-        return language, min(sure, surer)
+        return language, min(sure, surer), float(x @ self.centres[language])
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
@@ -127,31 +132,38 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [(lang, features(text).tobytes()) for text, lang in zip(*(c.to_pylist() for c in batch.columns)) if text]
-            yield pa.RecordBatch.from_pylist([{"lang": a, "x": b} for a, b in kept], pa.schema([("lang", "string"), ("x", "binary")]))
+            texts = [(text, lang) for text, lang in zip(*(c.to_pylist() for c in batch.columns)) if text]
+            rows = [{"lang": lang, "x": features(text).tobytes(), "short": len(text) < SHORT_TEXT} for text, lang in texts]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", "string"), ("x", "binary"), ("short", "bool")]))
 
-    table = chosen.mapInArrow(described, "lang string, x binary").toArrow()
+    table = chosen.mapInArrow(described, "lang string, x binary, short boolean").toArrow()
     if not table.num_rows:
         return LanguageModel(Duels([], np.zeros((0, 0))), {})
     names = np.array(table["lang"].to_pylist(), object)
     x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(len(names), -1)
     families = np.array([FAMILY_OF.get(n, n) for n in names], object)
+    centres = {n: x[names == n].mean(axis=0) for n in sorted(set(names))}
+    centres = {n: c / max(float(np.linalg.norm(c)), 1e-9) for n, c in centres.items()}
+    likeness = np.array([v @ centres[n] for v, n, short in zip(x, names, table["short"].to_pylist()) if not short])
     return LanguageModel(
-        Duels.fit(x, families), {f: Duels.fit(x[families == f], names[families == f]) for f in sorted(set(families))}
+        Duels.fit(x, families),
+        {f: Duels.fit(x[families == f], names[families == f]) for f in sorted(set(families))},
+        centres,
+        float(np.quantile(likeness, FOREIGN_SHARE, method="lower")) if len(likeness) else 0.0,
     )
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``language`` of ``lang_pred`` (a learned language, or ``und`` for a
-    null text or one without any letter) and ``score`` (0 to 1, 0 for ``und``). Whole texts are read;
-    rows, repeated ones too, are judged one by one."""
+    null text or one without any letter), ``score`` and ``likeness`` to that language's mean text (both 0 to 1,
+    0 for ``und``). Whole texts are read; rows, repeated ones too, are judged one by one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size depends on the number of languages only
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, likeness double")
     def predict(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(t.as_py()) for t in texts]
-        names, scores = pa.array([n for n, _ in found], "string"), pa.array([s for _, s in found], "double")
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(("string", "double", "double"))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "likeness"])
 
     return docs.withColumn("language", predict(F.col(text_col)))
 
@@ -164,9 +176,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "language.*")
 
 
-def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without those of undetermined language or a score under ``min_score``; the model learns
-    from the languages that ``docs`` states."""
-    judged = identify(docs.withColumnRenamed("language", "_language"), fit(docs, text_col, lang_col), text_col)
-    kept = judged.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= min_score))
+def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without those whose language can't be told: texts without a letter, and texts of ``SHORT_TEXT`` characters or
+    more that resemble none of the languages stated in ``docs``, from which the model learns."""
+    model = fit(docs, text_col, lang_col)
+    judged = identify(docs.withColumnRenamed("language", "_language"), model, text_col)
+    familiar = (F.col("language.likeness") >= model.least_likeness) | (F.length(text_col) < SHORT_TEXT)
+    kept = judged.where((F.col("language.lang_pred") != UNDETERMINED) & familiar)
     return kept.drop("language").withColumnRenamed("_language", "language").select(*docs.columns)

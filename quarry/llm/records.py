@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from quarry.llm.graph import durable
 from quarry.llm.tokens import read_file, slices, vocabulary, vocabulary_size
@@ -39,6 +41,7 @@ MASK = 0xA282EAD8
 HEAD = struct.Struct("<QI")
 TAIL = struct.Struct("<I")
 INDEX_SUFFIX = ".index.parquet"
+PLACES_AT_ONCE = 256
 
 
 def masked_crc(data: bytes) -> int:
@@ -140,6 +143,38 @@ def read_records(manifest: DataFrame, id_col: str, id_type: str) -> DataFrame:
     return listed.repartition(max(1, len(files)), "path").mapInArrow(read, schema)
 
 
+def record_places(manifest: DataFrame, id_col: str, id_type: str) -> DataFrame:
+    """Where each record of the manifest's files lies: the document's id, ``path``, ``offset``, ``n_tokens`` and ``id_bytes``. Only the
+    indexes are read. An empty manifest has no places."""
+    indexes = [f"{row['path']}{INDEX_SUFFIX}" for row in manifest.select("path").collect()]
+    if not indexes:
+        return manifest.sparkSession.createDataFrame([], f"`{id_col}` {id_type}, path string, offset bigint, n_tokens bigint, id_bytes bigint")
+    index = manifest.sparkSession.read.parquet(*indexes).withColumn("_name", F.col("_metadata.file_name"))
+    files = manifest.select("path", "id_bytes", F.concat(F.substring_index("path", "/", -1), F.lit(INDEX_SUFFIX)).alias("_name"))
+    return index.join(files, "_name").select(F.col("id").alias(id_col), "path", "offset", "n_tokens", "id_bytes")
+
+
+def read_places(places: DataFrame) -> DataFrame:
+    """The records at ``places``, a choice of the rows of ``record_places`` in any order, which is kept: all columns, and ``ids`` as
+    little-endian unsigned 32-bit integers. Nothing else in the files is read, so a few documents can be looked up, or all be
+    read in a new random order for each pass of a training run. A damaged record raises ValueError."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, PLACES_AT_ONCE) for b in batches for i in range(0, b.num_rows, PLACES_AT_ONCE)):
+            where = list(zip(*(batch.column(name).to_pylist() for name in ("path", "offset", "id_bytes"))))
+            ids: list[bytes] = [b""] * len(where)
+            in_file_order = sorted(range(len(where)), key=where.__getitem__)
+            for path, rows in groupby(in_file_order, key=lambda i: where[i][0]):
+                system, inner = fs.FileSystem.from_uri(path)
+                with system.open_input_file(inner) as stream:
+                    for i in rows:
+                        stream.seek(where[i][1])
+                        ids[i] = np.frombuffer(read_frame(stream) or b"", f"<u{where[i][2]}").astype("<u4").tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, "binary")], [*batch.schema.names, "ids"])
+
+    return places.mapInArrow(read, StructType([*places.schema.fields, StructField("ids", BinaryType())]))
+
+
 def document_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the ids of the whole ``documents`` table into a new folder under ``spark.checkpoint.dir`` with
     the byte-level vocabulary in ``$TOKENIZER_DIR``, and sums up what is read back from the files."""
