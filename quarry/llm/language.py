@@ -139,12 +139,13 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     table = chosen.mapInArrow(described, "lang string, x binary, short boolean").toArrow()
     if not table.num_rows:
         return LanguageModel(Duels([], np.zeros((0, 0))), {})
-    names = np.array(table["lang"].to_pylist(), object)
-    x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(len(names), -1)
+    names, long = np.array(table["lang"].to_pylist(), object), ~np.array(table["short"].to_pylist())
+    x = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in table["x"]])
+    del table  # as large as x
     families = np.array([FAMILY_OF.get(n, n) for n in names], object)
     centres = {n: x[names == n].mean(axis=0) for n in sorted(set(names))}
     centres = {n: c / max(float(np.linalg.norm(c)), 1e-9) for n, c in centres.items()}
-    likeness = np.array([v @ centres[n] for v, n, short in zip(x, names, table["short"].to_pylist()) if not short])
+    likeness = np.array([x[i] @ centres[names[i]] for i in np.flatnonzero(long)])
     return LanguageModel(
         Duels.fit(x, families),
         {f: Duels.fit(x[families == f], names[families == f]) for f in sorted(set(families))},
