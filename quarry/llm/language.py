@@ -2,6 +2,9 @@
 
 Both steps hold one-versus-one linear support vector machines over hashed byte n-grams of the
 lower-cased text. Close relatives are thus told apart by machines that saw nothing but them.
+
+All labelled texts take part in learning. They are dealt into blocks, each task trains the machines of one
+block, and a machine's final weights are the mean over the blocks.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +22,17 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
-SAMPLE_DOCUMENTS = 4000  # bound of the labelled rows a model is fitted on, spread evenly over the languages
-SAMPLE_SEED = 7
+BLOCK_ROWS = 2000  # labelled texts whose machines are trained together
+SEED = 7
 BUCKETS = 2048  # hashed features of each n-gram length
 GRAM_BYTES = (2, 4)
+FEATURES = BUCKETS * len(GRAM_BYTES)
 BLOCK_BYTES = 1 << 20
 EPOCHS = 20
 COST = 10.0
 SHORT_TEXT = 100  # characters below which a text says too little to be called foreign
 FOREIGN_SHARE = 0.001  # share of the labelled texts that may be less like their language than a text that is kept
+LIKENESS_STEPS = 10_000  # likeness is counted in steps of this fraction
 
 # Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -61,19 +67,21 @@ def features(text: str | None) -> np.ndarray:
     return found / max(1.0, float(np.linalg.norm(found)))
 
 
-def linear_svm(x: np.ndarray, positive: np.ndarray, seed: int = SAMPLE_SEED) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss, by dual coordinate descent."""
+def linear_svm(x: np.ndarray, rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss over some ``rows`` of ``x``, by dual coordinate descent."""
     y = np.where(positive, 1.0, -1.0)
     cost = COST * len(y) / (2 * np.where(positive, positive.sum(), (~positive).sum()))  # classes weigh the same
     weights, alpha = np.zeros(x.shape[1]), np.zeros(len(y))
-    curve = np.einsum("ij,ij->i", x, x) + 1 / (2 * cost)
-    order = np.random.default_rng(seed)
+    curve = np.einsum("ij,ij->i", x, x)[rows] + 1 / (2 * cost)
+    order = np.random.default_rng(SEED)
     for _ in range(EPOCHS):
         for i in order.permutation(len(y)):
-            slope = y[i] * (x[i] @ weights) - 1 + alpha[i] / (2 * cost[i])
+            own = x[rows[i]]
+            slope = y[i] * (own @ weights) - 1 + alpha[i] / (2 * cost[i])
             new = max(0.0, alpha[i] - slope / curve[i])
-            weights += (new - alpha[i]) * y[i] * x[i]
-            alpha[i] = new
+            if new != alpha[i]:
+                weights += (new - alpha[i]) * y[i] * own
+                alpha[i] = new
     return weights
 
 
@@ -85,10 +93,11 @@ class Duels:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, names: np.ndarray) -> Duels:
-        known = sorted(set(names.tolist()))
-        weights = [linear_svm(x[m := (names == a) | (names == b)], names[m] == a) for a, b in combinations(known, 2)]
-        return cls(known, np.array(weights, np.float32).reshape(-1, x.shape[1]))
+    def between(cls, centres: dict[str, np.ndarray], machines: dict[tuple[str, str], np.ndarray]) -> Duels:
+        """Duels of all pairs of names. Two names so rare that no block had both are told apart by their mean texts."""
+        pairs = combinations(sorted(centres), 2)
+        weights = [machines[a, b] if (a, b) in machines else centres[a] - centres[b] for a, b in pairs]
+        return cls(sorted(centres), np.array(weights, np.float32).reshape(-1, FEATURES))
 
     def winner(self, x: np.ndarray) -> tuple[str, float]:
         """The name that wins most duels (ties: the larger sum of margins, then the first by name), and
@@ -106,7 +115,6 @@ class LanguageModel:
     families: Duels
     languages: dict[str, Duels]
     centres: dict[str, np.ndarray] = field(default_factory=dict)  # unit vector of each language's mean text
-    least_likeness: float = 0.0
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language, how sure it is among those learned, and the cosine between the text and that language's mean. A text
@@ -119,39 +127,79 @@ class LanguageModel:
         return language, min(sure, surer), float(x @ self.centres[language])
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fits a model on about ``sample`` of the rows with a text and a language, the same number for
-    each language (all of its rows where it has fewer). A table without such rows gives a model that
-    answers ``und``. The driver gets the number of rows of each language and the sample's features."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return LanguageModel(Duels([], np.zeros((0, 0))), {})
-    share = max(1, sample // len(sizes))
-    chosen = rows.sampleBy("lang", {k: min(1.0, share / n) for k, n in sizes.items()}, SAMPLE_SEED)
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(text, lang) for text, lang in zip(*(c.to_pylist() for c in batch.columns)) if text]
-            rows = [{"lang": lang, "x": features(text).tobytes(), "short": len(text) < SHORT_TEXT} for text, lang in texts]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", "string"), ("x", "binary"), ("short", "bool")]))
-
-    table = chosen.mapInArrow(described, "lang string, x binary, short boolean").toArrow()
-    if not table.num_rows:
-        return LanguageModel(Duels([], np.zeros((0, 0))), {})
-    names, long = np.array(table["lang"].to_pylist(), object), ~np.array(table["short"].to_pylist())
-    x = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in table["x"]])
-    del table  # as large as x
-    families = np.array([FAMILY_OF.get(n, n) for n in names], object)
-    centres = {n: x[names == n].mean(axis=0) for n in sorted(set(names))}
-    centres = {n: c / max(float(np.linalg.norm(c)), 1e-9) for n, c in centres.items()}
-    likeness = np.array([x[i] @ centres[names[i]] for i in np.flatnonzero(long)])
-    return LanguageModel(
-        Duels.fit(x, families),
-        {f: Duels.fit(x[families == f], names[families == f]) for f in sorted(set(families))},
-        centres,
-        float(np.quantile(likeness, FOREIGN_SHARE, method="lower")) if len(likeness) else 0.0,
-    )
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Machines between the families (``family`` is null) and between the languages of each family, for every block of texts.
+    ``share`` is the number of texts on a machine's rarer side. Rows without ``other`` have a language's mean text."""
+    x, langs = np.zeros((BLOCK_ROWS, FEATURES), np.float32), []
+
+    def block() -> pa.RecordBatch:
+        own, families = np.array(langs, object), np.array([FAMILY_OF.get(n, n) for n in langs], object)
+        found = [(None, n, None, int((own == n).sum()), x[: len(own)].mean(axis=0, where=(own == n)[:, None])) for n in sorted(set(langs))]
+        for family in (None, *sorted(set(families))):
+            names = families if family is None else np.where(families == family, own, None)
+            for one, other in combinations(sorted({n for n in names if n is not None}), 2):
+                rows = np.flatnonzero((names == one) | (names == other))
+                positive = names[rows] == one
+                share = int(min(positive.sum(), (~positive).sum()))
+                found.append((family, one, other, share, linear_svm(x[: len(own)], rows, positive)))
+        kinds = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.float32()))
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*found), kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["family", "one", "other", "share", "weights"])
+
+    for batch in batches:
+        for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
+            x[len(langs)] = features(text.as_py())
+            langs.append(lang)
+            if len(langs) == BLOCK_ROWS:
+                yield block()
+                langs = []
+    if langs:
+        yield block()
+
+
+def _labelled(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+
+
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Fits a model on all rows with a text and a language. A table without such rows gives a model that
+    answers ``und``. The driver gets the finished machines only."""
+    rows = _labelled(labelled, text_col, lang_col)
+    blocks = max(1, ceil(rows.count() / BLOCK_ROWS))
+    dealt = rows.where("text != ''").repartition(blocks).sortWithinPartitions("lang", "text")  # the same order in every run
+    trained = dealt.mapInArrow(_trained, "family string, one string, other string, share bigint, weights array<float>")
+    weights = trained.select("family", "one", "other", "share", F.posexplode("weights").alias("at", "weight"))
+    mean = (F.sum(F.col("share") * F.col("weight")) / F.sum("share")).alias("weight")
+    found: dict[tuple, np.ndarray] = {}
+    for *key, at, weight in zip(*weights.groupBy("family", "one", "other", "at").agg(mean).toArrow().to_pydict().values()):
+        found.setdefault(tuple(key), np.zeros(FEATURES, np.float32))[at] = weight
+
+    centres = {one: v / max(float(np.linalg.norm(v)), 1e-9) for (_, one, other), v in sorted(found.items(), key=str) if other is None}
+    members: dict[str, dict[str, np.ndarray]] = {}
+    for name, centre in centres.items():
+        members.setdefault(FAMILY_OF.get(name, name), {})[name] = centre
+
+    def duels(family: str | None, means: dict[str, np.ndarray]) -> Duels:
+        return Duels.between(means, {(a, b): v for (f, a, b), v in found.items() if f == family and b is not None})
+
+    families = duels(None, {f: np.mean(list(own.values()), axis=0) for f, own in members.items()})
+    return LanguageModel(families, {f: duels(f, own) for f, own in members.items()}, centres)
+
+
+def least_likeness(labelled: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> float:
+    """The likeness to their language's mean text that all but ``FOREIGN_SHARE`` of the labelled texts of ``SHORT_TEXT``
+    characters or more reach, rounded down to a step. Every such text is counted."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model.centres)
+
+    @F.arrow_udf("int")
+    def step(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        likeness = (features(t.as_py()) @ shared.value[n] for t, n in zip(texts, langs.to_pylist()))
+        return pa.array([int(LIKENESS_STEPS * v) for v in likeness], "int32")
+
+    long = _labelled(labelled, text_col, lang_col).where(F.length("text") >= SHORT_TEXT)
+    counts = sorted(long.groupBy(step("text", "lang").alias("step")).count().collect())
+    below = np.cumsum([r["count"] for r in counts])
+    return counts[int(np.searchsorted(below, FOREIGN_SHARE * (below[-1] - 1), "right"))]["step"] / LIKENESS_STEPS if counts else 0.0
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -181,7 +229,8 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """``docs`` without those whose language can't be told: texts without a letter, and texts of ``SHORT_TEXT`` characters or
     more that resemble none of the languages stated in ``docs``, from which the model learns."""
     model = fit(docs, text_col, lang_col)
+    least = least_likeness(docs, model, text_col, lang_col)
     judged = identify(docs.withColumnRenamed("language", "_language"), model, text_col)
-    familiar = (F.col("language.likeness") >= model.least_likeness) | (F.length(text_col) < SHORT_TEXT)
+    familiar = (F.col("language.likeness") >= least) | (F.length(text_col) < SHORT_TEXT)
     kept = judged.where((F.col("language.lang_pred") != UNDETERMINED) & familiar)
     return kept.drop("language").withColumnRenamed("_language", "language").select(*docs.columns)

@@ -1,7 +1,8 @@
 """Text quality as a probability: logistic regression over hashed word n-grams.
 
 The model is trained with follow-the-regularised-leader updates, whose L1 part leaves most of the
-hashed weights at zero, and a document's score is one sparse dot product.
+hashed weights at zero, and a document's score is one sparse dot product. All labelled texts take part: each
+task trains on its own part of them, and the final weights are the mean over the parts.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 BUCKET_BITS = 18
-SAMPLE_DOCUMENTS = 8000  # bound of the labelled rows a model is fitted on
-SAMPLE_SEED = 11
+PART_ROWS = 8000  # labelled texts that one task trains on
+HELD_ROWS = 2000  # of them, those gone through several times before the next are read
+SEED = 11
 EPOCHS = 4
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
 GOOD = 0.7
@@ -69,25 +72,41 @@ class Ftrl:
         self.bias -= 0.02 * error
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
-    """Weights and bias learned from the rows with a label of 0 or 1, a bounded sample such as
-    ``labelled_documents`` gives. Without any such row every score is a half. The driver gets the
-    distinct n-grams of the texts."""
-    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights learned from the texts of one task, without zeros and times the number ``n`` of texts. The bias has index -1."""
+    model, order, total, held = Ftrl(), np.random.default_rng(SEED), 0, []
+
+    def learn() -> None:
+        for _ in range(EPOCHS):
+            for k in order.permutation(len(held)):
+                model.update(*held[k])
+        held.clear()
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sparse(ngrams(t.as_py())) for t in batch.column(0)]
-            index, x = ([part[i].astype(kind).tobytes() for part in found] for i, kind in ((0, np.uint32), (1, np.float32)))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(index, "binary"), pa.array(x, "binary")], ["label", "i", "x"])
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            index, x = sparse(ngrams(text.as_py()))
+            held.append((index, x.astype(np.float32), label))
+            total += 1
+            if len(held) == HELD_ROWS:
+                learn()
+    learn()
+    if total:
+        weights = model.weights()
+        index = np.flatnonzero(weights)
+        columns = [np.r_[-1, index], total * np.r_[model.bias, weights[index]], np.r_[total, np.zeros(len(index), np.int64)]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["index", "weight", "n"])
 
-    table = rows.where("label in (0, 1)").mapInArrow(described, "label int, i binary, x binary").toArrow().to_pydict()
-    examples = [(np.frombuffer(i, np.uint32), np.frombuffer(x, np.float32), y) for y, i, x in zip(*table.values())]
-    model, order = Ftrl(), np.random.default_rng(SAMPLE_SEED)
-    for _ in range(EPOCHS):
-        for k in order.permutation(len(examples)):
-            model.update(*examples[k])
-    return model.weights(), model.bias
+
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
+    """Weights and bias learned from all rows with a label of 0 or 1. Without any such row every score is a half. Each
+    partition is trained on by itself; ``labelled_documents`` makes them large enough. The driver gets the finished weights only."""
+    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
+    trained = rows.where("label in (0, 1)").mapInArrow(_trained, "index bigint, weight double, n bigint")
+    table = trained.groupBy("index").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n")).toArrow()
+    index, total, n = (table[name].to_numpy() for name in ("index", "weight", "n"))
+    weights = np.zeros((1 << BUCKET_BITS) + 1)  # the bias comes last
+    weights[index] = total / max(1, n.sum())
+    return weights[:-1], float(weights[-1])
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", name: str = "score") -> DataFrame:
@@ -104,13 +123,14 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "tex
     return docs.withColumn(name, probability(F.col(text_col).cast("binary")))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Text and quality label of the documents of about ``sample`` labelled ids (all of them where there are
-    fewer). An id that is labelled or occurs more than once counts once. The sampled ids are few enough
-    to be sent to every task, so the texts stay where they are."""
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and quality label of all labelled documents, in partitions of about ``PART_ROWS``. An id that is labelled or
+    occurs more than once counts once."""
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = labels.sample(min(1.0, sample / max(1, labels.count())), SAMPLE_SEED)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    parts = max(1, ceil(labels.count() / PART_ROWS))
+    found = docs.select("doc_id", "text").repartition(parts, "doc_id").join(labels, "doc_id")
+    single = found.groupBy("doc_id", "quality").agg(F.max("text").alias("text")).sortWithinPartitions("doc_id")
+    return single.coalesce(parts)  # a join may leave more and smaller partitions than it was given
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +139,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.expr("crc32(cast(doc_id as string)) % 4 = 2")
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").where(~held_out)
-    scored = score(docs, fit(labelled_documents(docs, labels)))
+    scored = score(docs, fit(labelled_documents(docs.where(~held_out), labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 

@@ -92,6 +92,40 @@ def test_language_is_learned_by_family_and_held_out_texts_are_told_apart(spark):
     assert language.identify(frame, language.fit(frame.limit(0))).first().language.lang_pred == language.UNDETERMINED
 
 
+def test_every_labelled_text_shapes_the_language_model(spark):
+    """The texts are made up."""
+    rnd = random.Random(8)
+    sounds = {"en": "the and with ship", "de": "und der schau ung"}
+    rows = [(k, " ".join(rnd.choices(sounds[k].split(), k=40))) for k in rnd.choices(["en", "de"], [9, 1], k=5000)]
+    frame = spark.createDataFrame(rows, "lang string, text string")
+    model = language.fit(frame)
+    likeness = []
+    for lang in sounds:
+        x = np.array([language.features(t) for k, t in rows if k == lang])
+        centre = x.mean(axis=0) / np.linalg.norm(x.mean(axis=0))
+        assert np.allclose(model.centres[lang], centre, atol=1e-6)
+        likeness += (x @ centre).tolist()
+    least = np.quantile(likeness, language.FOREIGN_SHARE, method="lower")
+    assert abs(language.least_likeness(frame, model) - least) <= 1.5 / language.LIKENESS_STEPS
+
+
+def test_languages_that_were_never_trained_together_are_told_apart():
+    centres = {k: language.features(t) for k, t in {"en": "the and with ship", "de": "und der schau ung"}.items()}
+    duels = language.Duels.between(centres, {})
+    assert [duels.winner(language.features(t))[0] for t in ("with the", "der schau")] == ["en", "de"]
+
+
+def test_quality_is_learned_from_all_labels_in_parts(spark, monkeypatch):
+    """The texts are made up."""
+    many = spark.range(9000).selectExpr("id as doc_id", "concat('text ', id) as text", "cast(id % 2 as int) as quality")
+    labelled = quality.labelled_documents(many, many.select("doc_id", "quality").union(many.selectExpr("doc_id", "0")))
+    assert sorted(map(tuple, labelled.select("doc_id", "text", "quality").collect())) == sorted(map(tuple, many.collect()))
+    monkeypatch.setattr(quality, "PART_ROWS", 500)
+    frame = many.selectExpr("doc_id", "concat(text, if(quality = 1, ' and the end', ' !! buy !! now')) as text", "quality").where("doc_id < 2000")
+    model = quality.fit(quality.labelled_documents(frame, frame.where("doc_id % 3 > 0").select("doc_id", "quality")))
+    assert all((r.score >= quality.GOOD) == (r.quality == 1) for r in quality.score(frame.where("doc_id % 3 = 0"), model).collect())
+
+
 def test_quality_is_learned_from_labels(spark):
     rnd = random.Random(4)
     good = [(i, words(rnd, 40) + " and the end", 1) for i in range(60)]
