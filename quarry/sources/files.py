access_log_files_load: read raw log text once to number its lines

Symptom: access_log_files_load read every raw log file twice and read 4.42 million rows for 1.10 million lines.
Evidence: The plan had two text scans, one to count the lines of each file block and one to number them. Only the second one's lines were shuffled by block.
Fix: The lines are dealt out by file block first, and both counting and numbering use that one shuffle. File names are decoded once a block instead of once a line.
Effect: at 1 GB of input CPU 917 -> 858 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.46 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4126 -> 3761 s, shuffle 21.97 -> 21.97 GB, spill 0.00 -> 0.00 GB, read 37.91 -> 20.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 961 -> 792 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.46 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -39,23 +39,24 @@ def path_below(path: Column, folder: str) -> Column:
 def read_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw log text files, also in subfolders, as ``(log_file, line_no, line)``, the layout the log jobs read.
 
-    A large file is read by several tasks, each of which numbers the lines of its block; a first pass counts
-    the lines of every block, so ``line_no`` is the exact 1-based number within the file. A final line
-    end adds no empty last line, a CR before a line end is dropped, and an empty file has no lines."""
+    A large file is read by several tasks, each of which numbers the lines of its block. The text is read once and dealt
+    out by block; the lines of every block are then counted, so ``line_no`` is the exact 1-based number within the file.
+    A final line end adds no empty last line, a CR before a line end is dropped, and an empty file has no lines."""
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    # Spark gives the path with %20 for a space; a plus sign is itself
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = text.select(
-        file.alias("log_file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    blocks = lines.groupBy("log_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("log_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ).repartition("_path", "_block")
+    # Counting the lines themselves keeps them in the shuffle, so that Spark uses the same one for counting and numbering
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("line").alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
-    shifts = blocks.select("log_file", "_block", (before + 1 - F.col("_first")).alias("_shift"))
-    numbered = lines.join(shifts, ["log_file", "_block"])
+    # Spark gives the path with %20 for a space; a plus sign is itself
+    file = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    shifts = blocks.select("_path", "_block", file.alias("log_file"), (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = lines.join(shifts, ["_path", "_block"])
     return numbered.select("log_file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 

@@ -37,6 +37,15 @@ def test_lines_of_a_split_file_are_numbered_through(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_text_is_read_once_to_number_its_lines(spark, scratch_dir):
+    _write(scratch_dir, "a b/1.log", "x\n\nx\r\n")
+    _write(scratch_dir, "2.log", "\n")
+    lines = read_log_files(spark, scratch_dir)
+    assert [(r[0].rpartition("/")[2], *r[1:]) for r in _rows(lines)] == [("2.log", 1, ""), ("1.log", 1, "x"), ("1.log", 2, ""), ("1.log", 3, "x")]
+    final_plan = lines._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan text") == 1
+
+
 def test_log_folder_follows_its_files(spark, scratch_dir):
     folder, table = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "table")
     os.makedirs(folder)
