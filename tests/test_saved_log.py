@@ -59,3 +59,10 @@ def test_repeated_lines_are_one_request_known_by_digest(spark, scratch_dir):
     found = visitors.unique_requests_of(access_log.saved_access_log(spark, scratch_dir)).collect()
     assert sorted((r.client_ip, r.line_no) for r in found) == [("10.0.0.1", 0), ("10.0.0.1", 2), ("10.0.0.2", 3)]
     assert {r.client_ip: r.hits for r in visitors.client_peak_rate(spark, scratch_dir).collect()} == {"10.0.0.1": 2, "10.0.0.2": 1}
+
+
+def test_bad_lines_are_kept_as_they_are(spark, scratch_dir):
+    bad = ["", "  ", "cut sho", "cut sho", None, LINE.format(n=1) + " "]
+    write_log(spark, f"{scratch_dir}/access_log.parquet", [LINE.format(n=1), UNTIMED.format(n=2), *bad])
+    found = access_log.access_log_bad_lines(spark, scratch_dir).collect()
+    assert sorted((r.line_no, r.line) for r in found) == list(enumerate(bad, start=2))
